@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import unicodedata
 
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -26,11 +25,30 @@ def fold_python(text: str | None) -> str | None:
     return stripped.casefold()
 
 
-@F.pandas_udf(StringType())
-def _fold_series(values: pd.Series) -> pd.Series:
-    return values.map(fold_python, na_action="ignore")
+def _make_fold_udf():
+    # Built from a closure that needs only the standard library, so executors
+    # can run it without this package being installed on them.
+    def fold_series(values):
+        import unicodedata as ud
+
+        def fold(text):
+            decomposed = ud.normalize("NFD", text)
+            return "".join(ch for ch in decomposed if ud.category(ch) != "Mn").casefold()
+
+        return values.map(fold, na_action="ignore")
+
+    import pandas as pd
+
+    fold_series.__annotations__ = {"values": pd.Series, "return": pd.Series}
+    return F.pandas_udf(fold_series, returnType=StringType())
+
+
+_FOLD_UDF = None
 
 
 def fold_text(c: Column | str) -> Column:
     """Column expression of :func:`fold_python`."""
-    return _fold_series(F.col(c) if isinstance(c, str) else c)
+    global _FOLD_UDF
+    if _FOLD_UDF is None:
+        _FOLD_UDF = _make_fold_udf()
+    return _FOLD_UDF(F.col(c) if isinstance(c, str) else c)

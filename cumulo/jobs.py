@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cumulo.plans import questions
+from cumulo.plans import integrity, questions, reports, series
 from cumulo.sources import WeatherTables
 
 
@@ -111,3 +111,98 @@ def period_report_sql(spark: SparkSession, folder: str) -> DataFrame:
 
 def period_report_log(spark: SparkSession, folder: str) -> DataFrame:
     return questions.period_report_log(_tables(spark, folder))
+
+
+# -------------------------------------------------------- dashboard series
+def temperature_history(spark: SparkSession, folder: str) -> DataFrame:
+    return series.temperature_history(_tables(spark, folder))
+
+
+def available_period(spark: SparkSession, folder: str) -> DataFrame:
+    return series.available_period(_tables(spark, folder))
+
+
+def avg_temperature_for_days(spark: SparkSession, folder: str) -> DataFrame:
+    return series.avg_temperature_for_days(_tables(spark, folder))
+
+
+def wind_history(spark: SparkSession, folder: str) -> DataFrame:
+    return series.wind_history(_tables(spark, folder))
+
+
+def wind_history_clipped(spark: SparkSession, folder: str) -> DataFrame:
+    return series.wind_history_clipped(_tables(spark, folder))
+
+
+def dashboard_pages(spark: SparkSession, folder: str) -> DataFrame:
+    return series.dashboard_pages(_tables(spark, folder))
+
+
+# ------------------------------------------------------------- integrity
+def invalid_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return integrity.invalid_rows(_tables(spark, folder))
+
+
+def orphan_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return integrity.orphan_rows(_tables(spark, folder))
+
+
+def duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
+    return integrity.duplicate_keys(_tables(spark, folder))
+
+
+def log_vs_facts_mismatch(spark: SparkSession, folder: str) -> DataFrame:
+    return integrity.log_vs_facts_mismatch(_tables(spark, folder))
+
+
+def repeated_readings(spark: SparkSession, folder: str) -> DataFrame:
+    return integrity.repeated_readings(_tables(spark, folder))
+
+
+def late_readings(spark: SparkSession, folder: str) -> DataFrame:
+    return integrity.late_readings(_tables(spark, folder))
+
+
+def namesake_cities(spark: SparkSession, folder: str) -> DataFrame:
+    return integrity.namesake_cities(_tables(spark, folder))
+
+
+def cities_with_moved_locations(spark: SparkSession, folder: str) -> DataFrame:
+    return integrity.cities_with_moved_locations(_tables(spark, folder))
+
+
+# --------------------------------------------------------------- reports
+def daily_city_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.daily_city_summary(_tables(spark, folder))
+
+
+def monthly_country_temperature(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.monthly_country_temperature(_tables(spark, folder))
+
+
+def condition_share_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.condition_share_by_country(_tables(spark, folder))
+
+
+def feels_like_gap_by_city(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.feels_like_gap_by_city(_tables(spark, folder))
+
+
+def city_poll_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.city_poll_coverage(_tables(spark, folder))
+
+
+def daily_top_wind(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.daily_top_wind(_tables(spark, folder))
+
+
+def daily_top_abs_temperature(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.daily_top_abs_temperature(_tables(spark, folder))
+
+
+def approx_reporting_cities_per_day(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.approx_reporting_cities_per_day(_tables(spark, folder))
+
+
+def approx_city_temperature_median(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.approx_city_temperature_median(_tables(spark, folder))
