@@ -39,7 +39,8 @@ def round_measure(c: ColumnOrName, precision: int, scale: int = 2) -> Column:
     result is DECIMAL(precision, scale), NULL when it does not fit.
     """
     pattern = "0." + "0" * scale if scale else "0"
-    return F.format_number(_col(c), pattern).try_cast(f"decimal({precision},{scale})")
+    return F.call_function("format_number", _col(c), F.lit(pattern)).try_cast(
+        f"decimal({precision},{scale})")
 
 
 def to_smallint(c: ColumnOrName) -> Column:

@@ -12,7 +12,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cumulo.plans import integrity, questions, reports, series
+from cumulo.plans import ingest, integrity, questions, reports, series
+from cumulo.session import new_work_dir
 from cumulo.sources import WeatherTables
 
 
@@ -206,3 +207,64 @@ def approx_reporting_cities_per_day(spark: SparkSession, folder: str) -> DataFra
 
 def approx_city_temperature_median(spark: SparkSession, folder: str) -> DataFrame:
     return reports.approx_city_temperature_median(_tables(spark, folder))
+
+
+# ---------------------------------------------------------------- ingest
+def _store_tables(spark: SparkSession, folder: str, label: str) -> WeatherTables:
+    """The tables of ``folder`` plus a fresh store folder for what the job writes."""
+    return WeatherTables.from_folder(spark, folder, store=new_work_dir(spark, label))
+
+
+def read_tracked_cities(spark: SparkSession, folder: str) -> DataFrame:
+    tables = _tables(spark, folder)
+    return ingest.read_tracked_cities(tables.read("tracked_city"), tables.read("iso_country"))
+
+
+def parse_landed_responses(spark: SparkSession, folder: str) -> DataFrame:
+    tables = _tables(spark, folder)
+    return ingest.parse_landed_responses(tables.read("landed_response"), tables.read("iso_country"))
+
+
+def landed_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    tables = _tables(spark, folder)
+    return ingest.landed_rejects(tables.read("landed_response"), tables.read("iso_country"))
+
+
+def new_countries(spark: SparkSession, folder: str) -> DataFrame:
+    return ingest.new_countries(_tables(spark, folder))
+
+
+def new_cities(spark: SparkSession, folder: str) -> DataFrame:
+    return ingest.new_cities(_tables(spark, folder))
+
+
+def new_locations(spark: SparkSession, folder: str) -> DataFrame:
+    return ingest.new_locations(_tables(spark, folder))
+
+
+def resolve_city_ids(spark: SparkSession, folder: str) -> DataFrame:
+    return ingest.resolve_city_ids(_tables(spark, folder))
+
+
+def assign_reading_ids(spark: SparkSession, folder: str) -> DataFrame:
+    return ingest.assign_reading_ids(_tables(spark, folder))
+
+
+def append_observation_log(spark: SparkSession, folder: str) -> DataFrame:
+    return ingest.append_observation_log(_store_tables(spark, folder, "log"), "append-1")
+
+
+def hourly_weather_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    tables = _store_tables(spark, folder, "ingest")
+    return ingest.run_hourly_ingest(spark, f"{folder.rstrip('/')}/landed_response.parquet", tables,
+                                    "hourly-1", keep_wide=True)
+
+
+def ordered_backfill_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    tables = _store_tables(spark, folder, "backfill")
+    return ingest.ordered_backfill(tables.read("landed_response"), tables, tables.read("iso_country"),
+                                   "backfill")
+
+
+def ensure_weather_tables(spark: SparkSession, folder: str) -> DataFrame:
+    return ingest.ensure_weather_tables(_store_tables(spark, folder, "tables"))

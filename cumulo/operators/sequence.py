@@ -12,25 +12,37 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _POSITION_BITS = 33  # monotonically_increasing_id keeps the row position in its low 33 bits
 
 
+# Up to this many rows are numbered by one ordered window in a single task.
+SINGLE_TASK_LIMIT = 1_000_000
+
+
 def number_rows(df: DataFrame, order: Sequence[Column], start: int, id_col: str,
-                materialize: bool = True) -> DataFrame:
+                stage: bool = True, single_task_limit: int = SINGLE_TASK_LIMIT) -> DataFrame:
     """Add ``id_col`` = start + 1, start + 2, ... following ``order``.
 
     ``order`` must be a total order (add tie-breakers) for the ids to be the
-    same on every run and under every partitioning. With ``materialize`` the
+    same on every run and under every partitioning. With ``stage`` the
     sorted rows are checkpointed to the shared checkpoint folder, so both the
     count and the numbering read the same rows and a lost executor does not
     recompute them differently.
+
+    The row count is checked first: at most ``single_task_limit`` rows are
+    numbered by a plain ordered ``row_number()`` (one small task, no staging,
+    deterministic because the order is total); larger inputs take the
+    distributed path.
     """
+    if single_task_limit and df.limit(single_task_limit + 1).count() <= single_task_limit:
+        return df.withColumn(id_col, F.lit(start) + F.row_number().over(Window.orderBy(*order)))
     staged = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id())
-    if materialize:
-        staged = staged.checkpoint(eager=True)
+    if stage:
+        staged = materialize(staged)
     part = F.shiftright(F.col("_mid"), _POSITION_BITS)
     counts = staged.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_rows"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
@@ -50,3 +62,17 @@ def max_id(df: DataFrame, col: str) -> int:
     """
     row = df.agg(F.max(col).alias("m")).first()
     return int(row["m"]) if row and row["m"] is not None else 0
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint.
+
+    The rows go to the shared checkpoint folder, so a lost executor re-reads
+    them instead of recomputing (possibly differently ordered) input. The
+    frame is cached while the checkpoint is written, so it is computed once.
+    """
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()

@@ -6,8 +6,8 @@ Tables are always read with these schemas; nothing is inferred.
 from __future__ import annotations
 
 from pyspark.sql.types import (
-    DataType, DecimalType, DoubleType, LongType, ShortType, StringType, StructField, StructType,
-    TimestampNTZType,
+    DataType, DateType, DecimalType, DoubleType, LongType, ShortType, StringType, StructField,
+    StructType, TimestampNTZType,
 )
 
 _BIGINT, _SMALLINT, _STRING, _DOUBLE = LongType(), ShortType(), StringType(), DoubleType()
