@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cumulo.plans import ingest, integrity, questions, reports, series
 from cumulo.session import new_work_dir
+from cumulo.streaming import ingest as stream_ingest
+from cumulo.streaming import running
 from cumulo.sources import WeatherTables
 
 
@@ -268,3 +270,38 @@ def ordered_backfill_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 def ensure_weather_tables(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.ensure_weather_tables(_store_tables(spark, folder, "tables"))
+
+
+# ------------------------------------------------------------- streaming
+# Each stream reads its table's file(s) in ``folder`` as they arrive and keeps
+# its checkpoint and result under a fresh folder of the shared checkpoint area.
+def weather_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    work = new_work_dir(spark, "stream-ingest")
+    tables = WeatherTables.from_folder(spark, folder, store=f"{work}/store")
+    return stream_ingest.weather_stream_ingest(tables, folder, f"{work}/checkpoint", "stream",
+                                               pattern="landed_response.parquet")
+
+
+def stream_condition_counts(spark: SparkSession, folder: str) -> DataFrame:
+    work = new_work_dir(spark, "stream-conditions")
+    return running.stream_condition_counts(spark, folder, f"{work}/result", f"{work}/checkpoint",
+                                           pattern="climate_condition.parquet")
+
+
+def stream_city_avg_temperature(spark: SparkSession, folder: str) -> DataFrame:
+    work = new_work_dir(spark, "stream-avg")
+    return running.stream_city_avg_temperature(spark, folder, f"{work}/result", f"{work}/checkpoint",
+                                               pattern="temperature.parquet")
+
+
+def stream_daily_max_temperature(spark: SparkSession, folder: str) -> DataFrame:
+    work = new_work_dir(spark, "stream-daily-max")
+    return running.stream_daily_max_temperature(spark, folder, f"{work}/result", f"{work}/checkpoint",
+                                                pattern="temperature.parquet")
+
+
+def stream_rejects_by_reason(spark: SparkSession, folder: str) -> DataFrame:
+    work = new_work_dir(spark, "stream-rejects")
+    iso = _tables(spark, folder).read("iso_country")
+    return running.stream_rejects_by_reason(spark, folder, iso, f"{work}/result", f"{work}/checkpoint",
+                                            pattern="landed_response.parquet")
