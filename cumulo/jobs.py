@@ -12,7 +12,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cumulo.plans import ingest, integrity, questions, reports, series
+from cumulo.plans import forecast, ingest, integrity, questions, reports, series, sql_access
+from cumulo.operators.period import DEFAULT_END, DEFAULT_START
 from cumulo.session import new_work_dir
 from cumulo.streaming import ingest as stream_ingest
 from cumulo.streaming import running
@@ -305,3 +306,17 @@ def stream_rejects_by_reason(spark: SparkSession, folder: str) -> DataFrame:
     iso = _tables(spark, folder).read("iso_country")
     return running.stream_rejects_by_reason(spark, folder, iso, f"{work}/result", f"{work}/checkpoint",
                                             pattern="landed_response.parquet")
+
+
+# ------------------------------------------------------ forecasts and SQL
+def temperature_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return forecast.temperature_forecast(_tables(spark, folder))
+
+
+def condition_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return forecast.condition_forecast(_tables(spark, folder))
+
+
+def run_sql(spark: SparkSession, folder: str) -> DataFrame:
+    return sql_access.run_sql(_tables(spark, folder), sql_access.PERIOD_SUMMARY_SQL,
+                              {"start": DEFAULT_START, "end": DEFAULT_END})
