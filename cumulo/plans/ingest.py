@@ -140,26 +140,35 @@ def plan_batch(landed: DataFrame, tables: WeatherTables, iso: DataFrame,
     new_countries = codes.join(stored_country, "country_code", "left_anti").select(
         "country_code", "country", "country_alpha_2", "_landed_at")
 
-    # Cities: fold only the distinct keys of the batch, then join them back.
+    # Cities: fold only the distinct keys of the batch (and of the stored
+    # cities) once, then join them back; both are dimension-sized.
     triples = accepted.select("country_code", "city", "state").distinct()
-    folded = triples.withColumns({"_nk": fold_text("city"), "_sk": fold_text("state")})
-    keyed = accepted.join(folded, _null_safe(accepted, folded, ["country_code", "city", "state"]),
-                          "inner").select(accepted["*"], folded["_nk"], folded["_sk"])
+    folded = materialize(triples.select(
+        F.col("country_code").alias("_f_code"), F.col("city").alias("_f_city"),
+        F.col("state").alias("_f_state"), fold_text("city").alias("_nk"), fold_text("state").alias("_sk")))
+    same_triple = (F.col("country_code").eqNullSafe(F.col("_f_code"))
+                   & F.col("city").eqNullSafe(F.col("_f_city")) & F.col("state").eqNullSafe(F.col("_f_state")))
+    keyed = accepted.join(folded, same_triple, "inner").drop("_f_code", "_f_city", "_f_state")
     stored_city = _stored(tables, "city", exclude_batch)
-    city_keys = (stored_city.select("city_id", "country_code", fold_text("name").alias("_nk"),
-                                    fold_text("state").alias("_sk"))
-                 .groupBy("country_code", "_nk", "_sk").agg(F.min("city_id").alias("city_id")))
+    city_keys = materialize(
+        stored_city.select("city_id", "country_code", fold_text("name").alias("_nk"),
+                           fold_text("state").alias("_sk"))
+        .groupBy("country_code", "_nk", "_sk").agg(F.min("city_id").alias("city_id")))
     key_cols = ["country_code", "_nk", "_sk"]
     groups = keyed.groupBy(*key_cols).agg(
         F.min_by("city", F.col("_key")).alias("name"), F.min_by("state", F.col("_key")).alias("state"),
         F.min("_key").alias("_first"))
     unmatched = groups.join(city_keys, _null_safe(groups, city_keys, key_cols), "left_anti")
     new_cities = number_rows(unmatched, [F.col("_first")], max_id(stored_city, "city_id"), "city_id")
-    new_cities = new_cities.select("city_id", "country_code", "name", "state", *key_cols[1:],
-                                   F.col("_first").getField("fetched_at").alias("_landed_at"))
-    all_keys = city_keys.unionByName(new_cities.select(*key_cols, "city_id"))
-    resolved = keyed.join(all_keys, _null_safe(keyed, all_keys, key_cols), "inner").select(
-        keyed["*"], all_keys["city_id"])
+    new_cities = materialize(new_cities.select(
+        "city_id", "country_code", "name", "state", *key_cols[1:],
+        F.col("_first").getField("fetched_at").alias("_landed_at")))
+    all_keys = city_keys.unionByName(new_cities.select(*key_cols, "city_id")).select(
+        F.col("country_code").alias("_k_code"), F.col("_nk").alias("_k_nk"),
+        F.col("_sk").alias("_k_sk"), "city_id")
+    match = (F.col("country_code").eqNullSafe(F.col("_k_code")) & F.col("_nk").eqNullSafe(F.col("_k_nk"))
+             & F.col("_sk").eqNullSafe(F.col("_k_sk")))
+    resolved = materialize(keyed.join(all_keys, match, "inner").drop("_k_code", "_k_nk", "_k_sk"))
 
     # Coordinates: pairs not yet stored for their city.
     stored_location = _stored(tables, "city_location", exclude_batch)
@@ -212,11 +221,20 @@ PUBLISH_ORDER = ("country", "city", "location", "temperature", "climate_conditio
                  "rejects")
 
 
-def _write(df: DataFrame, path: str, partitions: list[str]) -> None:
-    # Rows of one partition folder go to one task: one file per folder and batch.
-    out = df.repartition(*partitions) if partitions else df
-    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partitions).parquet(path))
+def _write(df: DataFrame, path: str, partitions: list[str], batch_id: str) -> None:
+    """Replace the folder ``<path>/batch=<batch_id>`` with ``df``.
+
+    A batch only ever writes its own folder, so a retry replaces exactly what
+    an interrupted attempt left and no other batch is touched. Inside it, rows
+    are split by the remaining partition columns (``day``); each such folder
+    is written by one task (one file), and an explicit task count keeps
+    adaptive execution from merging all folders into one writing task.
+    """
+    inner = [p for p in partitions if p != "batch"]
+    out = df.drop("batch")
+    if inner:
+        out = out.repartition(out.sparkSession.sparkContext.defaultParallelism, *inner)
+    out.write.mode("overwrite").partitionBy(*inner).parquet(f"{path}/batch={batch_id}")
 
 
 def publish(plan: BatchPlan, tables: WeatherTables, batch_id: str, keep_wide: bool = False) -> dict:
@@ -234,11 +252,12 @@ def publish(plan: BatchPlan, tables: WeatherTables, batch_id: str, keep_wide: bo
             out = out.withColumn("day", day_of("date"))
         # Counted while writing: no second pass over the rows.
         seen = Observation(f"rows_{name}")
-        _write(out.observe(seen, F.count(F.lit(1)).alias("rows")), tables.store_path(table), partitions)
+        _write(out.observe(seen, F.count(F.lit(1)).alias("rows")), tables.store_path(table), partitions,
+               batch_id)
         added[name] = _observed_rows(seen, out)
     archive = plan.classified.select(*landing.LANDED_COLUMNS).withColumns(
         {"fetch_day": day_of("fetched_at"), "batch": F.lit(batch_id)})
-    _write(archive, tables.store_path(ARCHIVE), ["fetch_day", "batch"])
+    _write(archive, tables.store_path(ARCHIVE), ["fetch_day", "batch"], batch_id)
     return added
 
 
@@ -312,8 +331,7 @@ def ordered_backfill(landed: DataFrame, tables: WeatherTables, iso: DataFrame, r
             plan = plan_batch(chunk, tables, iso, exclude_batch=batch_id)
             publish(plan, tables, batch_id, keep_wide)
             # The step's counts are its completion mark, written after all its rows.
-            _write(hourly_counts(plan, keep_wide).withColumn("batch", F.lit(batch_id)),
-                   tables.store_path(PROGRESS), ["batch"])
+            _write(hourly_counts(plan, keep_wide), tables.store_path(PROGRESS), ["batch"], batch_id)
         lo = hi
     found = _step_counts(tables, f"{run_id}-")
     grid = hours.select("hour", F.explode(F.array(*[F.lit(t) for t in REPORTED_TABLES])).alias("table_name"))
@@ -418,7 +436,7 @@ def append_observation_log(tables: WeatherTables, batch_id: str) -> DataFrame:
     table, schema, partitions = _TARGETS["observations"]
     out = (plan.observations.select(*[f.name for f in schema.fields])
            .withColumns({"batch": F.lit(batch_id), "day": day_of("date")}))
-    _write(out, tables.store_path(table), partitions)
+    _write(out, tables.store_path(table), partitions, batch_id)
     return (read_table(tables.spark, schema, [tables.store_path(table)],
                        [schemas.StructField("day", schemas.DateType(), True),
                         schemas.StructField("batch", schemas.StringType(), True)])
