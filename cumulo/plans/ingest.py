@@ -34,7 +34,7 @@ from cumulo.operators import landing
 from cumulo.operators.joins import bounded_lookup
 from cumulo.operators.sequence import materialize, max_id, number_rows
 from cumulo.sources import WeatherTables
-from cumulo.sources.tables import read_table
+from cumulo.sources.tables import read_table, write_batch
 
 ARCHIVE = "landed"
 PROGRESS = "backfill_progress"
@@ -221,22 +221,6 @@ PUBLISH_ORDER = ("country", "city", "location", "temperature", "climate_conditio
                  "rejects")
 
 
-def _write(df: DataFrame, path: str, partitions: list[str], batch_id: str) -> None:
-    """Replace the folder ``<path>/batch=<batch_id>`` with ``df``.
-
-    A batch only ever writes its own folder, so a retry replaces exactly what
-    an interrupted attempt left and no other batch is touched. Inside it, rows
-    are split by the remaining partition columns (``day``); each such folder
-    is written by one task (one file), and an explicit task count keeps
-    adaptive execution from merging all folders into one writing task.
-    """
-    inner = [p for p in partitions if p != "batch"]
-    out = df.drop("batch")
-    if inner:
-        out = out.repartition(out.sparkSession.sparkContext.defaultParallelism, *inner)
-    out.write.mode("overwrite").partitionBy(*inner).parquet(f"{path}/batch={batch_id}")
-
-
 def publish(plan: BatchPlan, tables: WeatherTables, batch_id: str, keep_wide: bool = False) -> dict:
     """Write a planned batch under ``batch=batch_id``; return rows added per table."""
     added = {}
@@ -252,12 +236,12 @@ def publish(plan: BatchPlan, tables: WeatherTables, batch_id: str, keep_wide: bo
             out = out.withColumn("day", day_of("date"))
         # Counted while writing: no second pass over the rows.
         seen = Observation(f"rows_{name}")
-        _write(out.observe(seen, F.count(F.lit(1)).alias("rows")), tables.store_path(table), partitions,
+        write_batch(out.observe(seen, F.count(F.lit(1)).alias("rows")), tables.store_path(table), partitions,
                batch_id)
         added[name] = _observed_rows(seen, out)
     archive = plan.classified.select(*landing.LANDED_COLUMNS).withColumns(
         {"fetch_day": day_of("fetched_at"), "batch": F.lit(batch_id)})
-    _write(archive, tables.store_path(ARCHIVE), ["fetch_day", "batch"], batch_id)
+    write_batch(archive, tables.store_path(ARCHIVE), ["fetch_day", "batch"], batch_id)
     return added
 
 
@@ -331,7 +315,7 @@ def ordered_backfill(landed: DataFrame, tables: WeatherTables, iso: DataFrame, r
             plan = plan_batch(chunk, tables, iso, exclude_batch=batch_id)
             publish(plan, tables, batch_id, keep_wide)
             # The step's counts are its completion mark, written after all its rows.
-            _write(hourly_counts(plan, keep_wide), tables.store_path(PROGRESS), ["batch"], batch_id)
+            write_batch(hourly_counts(plan, keep_wide), tables.store_path(PROGRESS), ["batch"], batch_id)
         lo = hi
     found = _step_counts(tables, f"{run_id}-")
     grid = hours.select("hour", F.explode(F.array(*[F.lit(t) for t in REPORTED_TABLES])).alias("table_name"))
@@ -436,7 +420,7 @@ def append_observation_log(tables: WeatherTables, batch_id: str) -> DataFrame:
     table, schema, partitions = _TARGETS["observations"]
     out = (plan.observations.select(*[f.name for f in schema.fields])
            .withColumns({"batch": F.lit(batch_id), "day": day_of("date")}))
-    _write(out, tables.store_path(table), partitions, batch_id)
+    write_batch(out, tables.store_path(table), partitions, batch_id)
     return (read_table(tables.spark, schema, [tables.store_path(table)],
                        [schemas.StructField("day", schemas.DateType(), True),
                         schemas.StructField("batch", schemas.StringType(), True)])

@@ -231,3 +231,27 @@ def test_classification_matches_brute_force(spark, sf001, odd_dir, which):
     for k, v in expected_temps.items():
         want.setdefault(k[:5], []).append(v)
     assert {k: sorted(v, key=str) for k, v in got_temps.items()} == {k: sorted(v, key=str) for k, v in want.items()}
+
+
+def test_import_pandas_written_log(spark, tmp_path):
+    import pandas as pd
+
+    from cumulo.plans.questions import clean_observations
+    from cumulo.sources.legacy import import_wide_log
+
+    # A small made-up log in the layout a pandas writer produces.
+    pdf = pd.DataFrame({
+        "city_id": [1, 3], "city_name": ["Alba", "L'Orso"], "city_state": ["North", None],
+        "city_country": ["Veloria", "Veloria"],
+        "date": [dt.datetime(2024, 3, 1, 6), dt.datetime(2024, 3, 1, 7, 30, 5)],
+        "weather_condition": ["Rain", None], "wind_speed": [3.46, float("nan")], "wind_deg": [359, 10],
+        "humidity": [81.0, 50.0], "clouds": [40.0, 1.0], "temperature_c": [2.67, -1.0],
+        "feels_temp_c": [-0.12, -3.0]})
+    path = str(tmp_path / "response.parquet.gz")
+    pdf.to_parquet(path, compression="gzip")
+    tables = WeatherTables(spark, {}, str(tmp_path / "store"))
+    rows = clean_observations(import_wide_log(tables, path, "import-1")).orderBy("obs_seq").collect()
+    assert [(r["obs_seq"], r["city_name"], r["date"]) for r in rows] == [
+        (1, "Alba", dt.datetime(2024, 3, 1, 6)), (2, "L'Orso", dt.datetime(2024, 3, 1, 7, 30, 5))]
+    assert rows[1]["wind_speed"] is None and rows[1]["city_state"] is None
+    assert spark.conf.get("spark.sql.legacy.parquet.nanosAsLong") == "false"
