@@ -39,7 +39,8 @@ def number_rows(df: DataFrame, order: Sequence[Column], start: int, id_col: str,
     distributed path.
     """
     if single_task_limit and df.limit(single_task_limit + 1).count() <= single_task_limit:
-        return df.withColumn(id_col, F.lit(start) + F.row_number().over(Window.orderBy(*order)))
+        return df.withColumn(id_col, F.lit(start).cast("bigint")
+                             + F.row_number().over(Window.orderBy(*order)).cast("bigint"))
     staged = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id())
     if stage:
         staged = materialize(staged)
@@ -50,7 +51,8 @@ def number_rows(df: DataFrame, order: Sequence[Column], start: int, id_col: str,
     # One row per partition of the sort: bounded by the partition count.
     numbered = staged.join(F.broadcast(offsets), part == F.col("_part"), "inner")
     position = F.col("_mid").bitwiseAND(F.lit((1 << _POSITION_BITS) - 1))
-    return (numbered.withColumn(id_col, F.lit(start) + F.col("_offset") + position + 1)
+    return (numbered.withColumn(id_col, (F.lit(start).cast("bigint") + F.col("_offset") + position + 1)
+                                .cast("bigint"))
                     .drop("_mid", "_part", "_offset"))
 
 
