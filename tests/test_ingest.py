@@ -161,6 +161,7 @@ def test_distributed_numbering_equals_single_task(spark):
     big = number_rows(df, [F.col("k"), F.col("id")], 10, "n", single_task_limit=0)
     assert big.exceptAll(small).count() == 0
     assert big.agg(F.min("n"), F.max("n"), F.count_distinct("n")).first() == (11, 5010, 5000)
+    assert dict(small.dtypes)["n"] == dict(big.dtypes)["n"] == "bigint"
 
 
 def test_tracked_city_validation(spark, tmp_path):
