@@ -16,6 +16,8 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cumulo.session import checkpoint_root
+
 _POSITION_BITS = 33  # monotonically_increasing_id keeps the row position in its low 33 bits
 
 
@@ -73,6 +75,10 @@ def materialize(df: DataFrame) -> DataFrame:
     them instead of recomputing (possibly differently ordered) input. The
     frame is cached while the checkpoint is written, so it is computed once.
     """
+    context = df.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        # Use the shared folder the session names; never a local default.
+        context.setCheckpointDir(checkpoint_root(df.sparkSession))
     cached = df.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return cached.checkpoint(eager=True)
