@@ -256,3 +256,61 @@ def test_import_pandas_written_log(spark, tmp_path):
         (1, "Alba", dt.datetime(2024, 3, 1, 6)), (2, "L'Orso", dt.datetime(2024, 3, 1, 7, 30, 5))]
     assert rows[1]["wind_speed"] is None and rows[1]["city_state"] is None
     assert spark.conf.get("spark.sql.legacy.parquet.nanosAsLong") == "false"
+
+
+def _order_key(row):
+    def part(v):
+        return (0, "") if v is None else (1, v)
+    return tuple(part(row[c]) for c in ("fetched_at", "city_pos", "weather_json", "geo_json", "city",
+                                        "state", "country", "error"))
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_new_dimensions_match_brute_force(spark, sf001, odd_dir, which):
+    from cumulo.functions import fold_python
+
+    tables = WeatherTables.from_folder(spark, sf001 if which == "sf0.01" else odd_dir)
+    landed = tables.read("landed_response")
+    iso_rows = tables.read("iso_country").collect()
+    iso = {r["name"].lower(): int(r["numeric"]) for r in iso_rows}
+    accepted = sorted((r for r in landed.dropDuplicates().collect()
+                       if _python_reason(r, set(iso))[0] is None), key=_order_key)
+    cities = tables.city.collect()
+    known = {}
+    for c in cities:
+        key = (c["country_code"], fold_python(c["name"]), fold_python(c["state"]))
+        known[key] = min(known.get(key, c["city_id"]), c["city_id"])
+    next_id = max(c["city_id"] for c in cities)
+    new_cities, city_of_row = [], []
+    for row in accepted:
+        key = (iso[row["country"].lower()], fold_python(row["city"]), fold_python(row["state"]))
+        if key not in known:
+            next_id += 1
+            known[key] = next_id
+            new_cities.append((next_id, key[0], row["city"], row["state"]))
+        city_of_row.append(known[key])
+    got = sorted(tuple(r) for r in ingest.new_cities(tables).collect())
+    assert got == sorted(new_cities)
+
+    stored = {(r["city_id"], r["latitude"], r["longitude"]) for r in tables.city_location.collect()}
+    next_loc = max(r["location_id"] for r in tables.city_location.collect())
+    want_locations = []
+    for row, city_id in zip(accepted, city_of_row):
+        hit = json.loads(row["geo_json"])[0]
+        lat = decimal.Decimal(repr(float(hit["lat"]))).quantize(decimal.Decimal("1e-8"), decimal.ROUND_HALF_UP)
+        lon = decimal.Decimal(repr(float(hit["lon"]))).quantize(decimal.Decimal("1e-8"), decimal.ROUND_HALF_UP)
+        if (city_id, lat, lon) not in stored:
+            stored.add((city_id, lat, lon))
+            next_loc += 1
+            want_locations.append((next_loc, city_id, lat, lon))
+    assert sorted(tuple(r) for r in ingest.new_locations(tables).collect()) == want_locations
+
+    base = tables.temperature.agg(F.max("temperature_id")).first()[0]
+    got_ids = sorted((r["temperature_id"], r["city_pos"], r["fetched_at"], r["date"])
+                     for r in ingest.assign_reading_ids(tables).collect())
+    want_ids = []
+    for position, row in enumerate(accepted, start=1):
+        dt_epoch = json.loads(row["weather_json"])["current"]["dt"]
+        when = dt.datetime(1970, 1, 1) + dt.timedelta(seconds=dt_epoch)
+        want_ids.append((base + position, row["city_pos"], row["fetched_at"], when))
+    assert got_ids == want_ids
