@@ -121,6 +121,22 @@ def _unseen(landed: DataFrame, tables: WeatherTables, exclude_batch: str | None)
     return landed.join(seen, _null_safe(landed, seen, landing.LANDED_COLUMNS), "left_anti")
 
 
+def _new_countries(accepted: DataFrame, stored_country: DataFrame) -> DataFrame:
+    """Resolved codes missing from the table, with the first spelling in landing order."""
+    codes = accepted.groupBy("country_code").agg(
+        F.min_by("country", F.col("_key")).alias("country"),
+        F.first("country_alpha_2").alias("country_alpha_2"),
+        F.min("_key").getField("fetched_at").alias("_landed_at"))
+    return codes.join(stored_country.select("country_code"), "country_code", "left_anti").select(
+        "country_code", "country", "country_alpha_2", "_landed_at")
+
+
+def _accepted_rows(tables: WeatherTables) -> DataFrame:
+    rows = landing.distinct_landed(tables.read("landed_response"))
+    classified = landing.classify(rows, tables.read("iso_country")).withColumn("_key", landing.landing_key())
+    return landing.accepted(classified)
+
+
 def plan_batch(landed: DataFrame, tables: WeatherTables, iso: DataFrame,
                exclude_batch: str | None = None) -> BatchPlan:
     """Plan what one batch of landed rows adds to ``tables`` (nothing is written)."""
@@ -131,14 +147,7 @@ def plan_batch(landed: DataFrame, tables: WeatherTables, iso: DataFrame,
     rejects = classified.where(F.col("reason").isNotNull()).select(
         *landing.LANDED_COLUMNS, "reason", F.col("fetched_at").alias("_landed_at"))
 
-    # Countries: resolved codes missing from the table, first spelling in landing order.
-    stored_country = _stored(tables, "country", exclude_batch).select("country_code")
-    codes = accepted.groupBy("country_code").agg(
-        F.min_by("country", F.col("_key")).alias("country"),
-        F.first("country_alpha_2").alias("country_alpha_2"),
-        F.min("_key").getField("fetched_at").alias("_landed_at"))
-    new_countries = codes.join(stored_country, "country_code", "left_anti").select(
-        "country_code", "country", "country_alpha_2", "_landed_at")
+    new_countries = _new_countries(accepted, _stored(tables, "country", exclude_batch))
 
     # Cities: fold only the distinct keys of the batch (and of the stored
     # cities) once, then join them back; both are dimension-sized.
@@ -360,7 +369,7 @@ def _plan(tables: WeatherTables) -> BatchPlan:
 
 def new_countries(tables: WeatherTables) -> DataFrame:
     """Countries of accepted landed rows missing from ``country``, first spelling kept."""
-    return _plan(tables).new_countries.drop("_landed_at")
+    return _new_countries(_accepted_rows(tables), tables.country).drop("_landed_at")
 
 
 def new_cities(tables: WeatherTables) -> DataFrame:
@@ -403,10 +412,10 @@ def assign_reading_ids(tables: WeatherTables) -> DataFrame:
     The ids follow landing order and do not depend on partitioning, so a rerun
     on the same inputs gives the same ids.
     """
-    plan = _plan(tables)
-    return plan.readings.select(
-        (F.col("_pos") + plan.bases["temperature"]).alias("temperature_id"), "city_pos", "fetched_at",
-        "date", "temperature_c", "feels_temp_c")
+    accepted = materialize(_accepted_rows(tables))
+    base = max_id(tables.temperature, "temperature_id")
+    return number_rows(accepted, [F.col("_key")], base, "temperature_id").select(
+        "temperature_id", "city_pos", "fetched_at", "date", "temperature_c", "feels_temp_c")
 
 
 def append_observation_log(tables: WeatherTables, batch_id: str) -> DataFrame:
