@@ -6,6 +6,7 @@ import datetime as dt
 import decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from cumulo.plans import questions as q
 from cumulo.sources import WeatherTables
@@ -98,3 +99,18 @@ def test_period_filter_reaches_parquet_scan(spark, sf001, capsys):
     plan = capsys.readouterr().out
     assert "PushedFilters" in plan and "GreaterThan(date" in plan
     assert "ReadSchema: struct<city_id:bigint,date:timestamp_ntz,weather_condition:string>" in plan
+
+
+def test_period_reports_answer_all_six(spark, sf001):
+    tables = WeatherTables.from_folder(spark, sf001)
+    for report, parts in ((q.period_report_sql, (q.distinct_conditions, q.condition_rank_alphabetical,
+                                                 q.avg_temperature_ranked, q.top_abs_temperature,
+                                                 q.top_daily_variation, q.top_wind)),
+                          (q.period_report_log, (q.distinct_conditions_with_null,
+                                                 q.condition_rank_by_frequency, q.avg_temperature_by_city,
+                                                 q.top_abs_temperature_city, q.top_daily_variation_city,
+                                                 q.top_wind_city))):
+        answers = report(tables)
+        counts = {r["question"]: r["n"] for r in answers.groupBy("question").agg(
+            F.count(F.lit(1)).alias("n")).collect()}
+        assert counts == {i: parts[i - 1](tables).count() for i in range(1, 7)}
