@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -143,3 +144,22 @@ def shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     for place in range(size):
         total = total * _BASE + np.where(length > place, padded[begin + place], np.uint64(0))
     return mix(total), counts
+
+
+def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[tuple[pa.Table, list[int]]]:
+    """Rows that come sorted by ``key``, as tables that hold whole groups.
+
+    Each table comes with the row numbers at which its groups start, and its end.
+    """
+    rest = None
+    for batch in chain(batches, [None]):
+        if batch is not None:
+            rest = pa.concat_tables([rest, pa.table(batch)] if rest is not None else [pa.table(batch)])
+        if rest is None or not len(rest):
+            continue
+        keys = rest.column(key).to_numpy()
+        starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])).tolist()
+        end = len(keys) if batch is None else starts[-1]
+        if end:
+            yield rest.slice(0, end).combine_chunks(), [*(x for x in starts if x < end), end]
+        rest = rest.slice(end)

@@ -19,7 +19,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cumulo.llm.batches import TextBlock, Words, mix, shingles, signed, split_by, text_blocks
+from cumulo.llm.batches import TextBlock, Words, mix, shingles, signed, split_by, text_blocks, whole_groups
 from cumulo.llm.components import connected_components
 from cumulo.llm.staging import stored
 
@@ -141,41 +140,28 @@ def _compare(batches: Iterator[pa.RecordBatch], percent: int, closest: bool) ->
     Rows come sorted by block. A row is compared as one of the left (side 0), of the
     right (side 1) or of both (side 2), and never within its component.
     """
-    rest = None
-    for batch in chain(batches, [None]):
-        if batch is None:
-            table, end = rest, rest.num_rows if rest else 0
-        else:
-            table = pa.concat_tables([*([rest] if rest else []), pa.table(batch)]).combine_chunks()
-            block = table.column("block").to_numpy()
-            end = int(np.searchsorted(block == block[-1], True)) if len(block) else 0
-        if end:
-            done = table.slice(0, end).combine_chunks()
-            block, names, component, size, side = (
-                done.column(c).to_numpy() for c in ("block", "class", "component", "size", "side"))
-            sketches = done.column("sketch").combine_chunks().flatten().to_numpy().view(np.uint64).reshape(len(names), -1)
-            edges = np.flatnonzero(np.append(True, block[1:] != block[:-1])).tolist() + [end]
-            found = []
-            for start, stop in zip(edges, edges[1:]):
-                right = start + np.flatnonzero(side[start:stop] > 0)
-                left = start + np.flatnonzero(side[start:stop] != 1)
-                for some in np.split(left, range(32, len(left), 32)):
-                    bits = np.bitwise_count(sketches[some][:, None] ^ sketches[right]).sum(-1, dtype=np.int32)
-                    low, high = np.minimum(size[some][:, None], size[right]), np.maximum(size[some][:, None], size[right])
-                    close = ((100 * low >= percent * high) & (component[some][:, None] != component[right])
-                             & (bits <= _bit_limit(low + high, percent)))
-                    if closest and len(right):
-                        j = np.where(close, bits, SKETCH_BITS + 1).argmin(axis=1)
-                        i = np.flatnonzero(close[np.arange(len(some)), j])
-                        j = j[i]
-                    else:
-                        i, j = np.nonzero(close)
-                    if len(i):
-                        found.append((names[some[i]], names[right[j]], bits[i, j]))
-            if found:
-                a, b, bits = (np.concatenate(x) for x in zip(*found))
-                yield pa.record_batch({"a": pa.array(a), "b": pa.array(b), "bits": pa.array(bits)})
-        rest = table.slice(end) if table else None
+    for table, edges in whole_groups(batches, "block"):
+        names, component, size, side = (table.column(c).to_numpy() for c in ("class", "component", "size", "side"))
+        sketches = table.column("sketch").combine_chunks().flatten().to_numpy().view(np.uint64).reshape(len(names), -1)
+        found = []
+        for start, stop in zip(edges, edges[1:]):
+            right = start + np.flatnonzero(side[start:stop] > 0)
+            left = start + np.flatnonzero(side[start:stop] != 1)
+            for some in np.split(left, range(32, len(left), 32)) if len(right) else []:
+                bits = np.bitwise_count(sketches[some][:, None] ^ sketches[right]).sum(-1, dtype=np.int32)
+                low, high = np.minimum(size[some][:, None], size[right]), np.maximum(size[some][:, None], size[right])
+                close = ((100 * low >= percent * high) & (component[some][:, None] != component[right])
+                         & (bits <= _bit_limit(low + high, percent)))
+                if closest:
+                    j = np.where(close, bits, SKETCH_BITS + 1).argmin(axis=1)
+                    i = np.flatnonzero(close[np.arange(len(some)), j])
+                    j = j[i]
+                else:
+                    i, j = np.nonzero(close)
+                found.append((names[some[i]], names[right[j]], bits[i, j]))
+        if found:
+            a, b, bits = (np.concatenate(x) for x in zip(*found))
+            yield pa.record_batch({"a": pa.array(a), "b": pa.array(b), "bits": pa.array(bits)})
 
 
 def _close_pairs(rows: DataFrame, percent: int, closest: bool) -> DataFrame:
