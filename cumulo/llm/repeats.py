@@ -133,8 +133,8 @@ def repeated_spans(documents: DataFrame, text_id: Column, text: str = "text", le
     shared = halves.groupBy("context").count().filter("count > 1")
     ranges = (halves.join(shared, "context", "left_semi")
               .groupBy("text_id").agg(F.collect_list(F.struct("first", "last")).alias("ranges")))
-    strings = (texts.join(ranges, "text_id").select("text_id", "text", "ranges")
-               .mapInArrow(lambda batches: _strings(batches, length), "string long, text_id long, at int"))
+    open_texts = stored(texts.join(ranges, "text_id").select("text_id", "text", "ranges"), "open-texts")
+    strings = open_texts.mapInArrow(lambda batches: _strings(batches, length), "string long, text_id long, at int")
     repeated = strings.join(strings.groupBy("string").count().filter("count > 1"), "string", "left_semi")
 
     starts = (whole.select("text_id", "first", "last")
