@@ -2,37 +2,56 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cumulo.llm.staging import stored
 
 
+def _least_reachable(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each node of a task's edges with the smallest node it reaches over them."""
+    ends = [(batch.column("a").to_numpy(), batch.column("b").to_numpy()) for batch in batches]
+    if not ends:
+        return
+    a, b = (np.concatenate(x) for x in zip(*ends))
+    nodes, places = np.unique(np.append(a, b), return_inverse=True)
+    x, y = places[: len(a)], places[len(a) :]
+    least = np.arange(len(nodes))
+    while (least[x] != least[y]).any():
+        low = np.minimum(least[x], least[y])
+        np.minimum.at(least, least[x], low)
+        np.minimum.at(least, least[y], low)
+        while (least[least] != least).any():
+            least = least[least]
+    yield pa.record_batch({"a": pa.array(nodes), "b": pa.array(nodes[least])})
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """The component of every node that has an edge.
 
-    ``edges`` has two LONG columns, ``a`` and ``b``. Returns ``node`` and
-    ``component``, a number that all nodes of a component share.
+    ``edges`` has two LONG columns, ``a`` and ``b``, that name nodes by fingerprints or
+    other numbers without order. Returns ``node`` and ``component``, a node that all
+    nodes of a component share.
 
-    Each round gives the nodes new random-looking names, merges every node into the
-    neighbour with the smallest name and keeps the edges between merged nodes. A
-    round leaves about half of the nodes, so chains of any length end after a
-    number of rounds that grows with the logarithm of the input. No task and no
-    driver sees a whole component.
+    In each round, every task joins up its own share of the edges, every node then
+    merges into the smallest node that any task found for it, and only edges between
+    merged nodes go on. Tasks hold a share of the usual size, never a whole component.
     """
     merged = []
     while True:
-        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        into = stored(both.groupBy("a").agg(F.min(F.xxhash64("b")).alias("least"))
-                      .select(F.col("a").alias("node"), F.least("least", F.xxhash64("a")).alias("into")), "merges")
+        joined = stored(edges.repartition("a").mapInArrow(_least_reachable, "a long, b long"), "joined")
+        into = stored(joined.groupBy("a").agg(F.min("b").alias("into")).withColumnRenamed("a", "node"), "merges")
         merged.append(into)
-        edges = stored(edges
+        edges = stored(joined
                        .join(into.select(F.col("node").alias("a"), F.col("into").alias("x")), "a")
-                       .join(into.select(F.col("node").alias("b"), F.col("into").alias("y")), "b")
-                       .filter("x <> y").select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
-                       .distinct(), "edges")
+                       .join(into.select(F.col("node").alias("b"), F.col("into").alias("y")), "b", "left")
+                       .select("x", F.coalesce("y", "b").alias("y")).filter("x <> y")
+                       .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct(), "edges")
         if edges.isEmpty():
             return stored(reduce(_then, merged[1:], merged[0]).withColumnRenamed("into", "component"), "components")
 
