@@ -17,8 +17,13 @@ def _col(c: ColumnOrName) -> Column:
 
 
 def parse_payload(c: ColumnOrName, schema: str) -> Column:
-    """Decode a JSON text into ``schema``; malformed text gives NULL fields."""
-    return F.from_json(_col(c), schema)
+    """Decode a JSON text into ``schema``; NULL if it is anything but one JSON value.
+
+    Read as the only element of an array, because a plain read ignores what
+    follows the value.
+    """
+    values = F.from_json(F.concat(F.lit("["), _col(c), F.lit("]")), f"array<{schema}>")
+    return F.when(F.size(values) == 1, F.get(values, 0))
 
 
 def first_element(c: ColumnOrName) -> Column:
@@ -28,7 +33,7 @@ def first_element(c: ColumnOrName) -> Column:
 
 def epoch_to_utc(c: ColumnOrName) -> Column:
     """Epoch seconds to a naive UTC timestamp (TIMESTAMP_NTZ)."""
-    return F.timestamp_add("SECOND", _col(c), F.lit(_EPOCH_TEXT).cast("timestamp_ntz"))
+    return F.timestamp_add("SECOND", _col(c).cast("bigint"), F.lit(_EPOCH_TEXT).cast("timestamp_ntz"))
 
 
 def round_measure(c: ColumnOrName, precision: int, scale: int = 2) -> Column:

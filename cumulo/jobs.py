@@ -17,6 +17,7 @@ from cumulo.operators.period import DEFAULT_END, DEFAULT_START
 from cumulo.session import new_work_dir
 from cumulo.streaming import ingest as stream_ingest
 from cumulo.streaming import running
+from cumulo.streaming.sources import table_files
 from cumulo.sources import WeatherTables
 
 
@@ -229,8 +230,7 @@ def parse_landed_responses(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def landed_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    tables = _tables(spark, folder)
-    return ingest.landed_rejects(tables.read("landed_response"), tables.read("iso_country"))
+    return ingest.store_rejects(_store_tables(spark, folder, "rejects"), "rejects")
 
 
 def new_countries(spark: SparkSession, folder: str) -> DataFrame:
@@ -254,7 +254,7 @@ def assign_reading_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def append_observation_log(spark: SparkSession, folder: str) -> DataFrame:
-    return ingest.append_observation_log(_store_tables(spark, folder, "log"), "append-1")
+    return ingest.append_observation_log(_store_tables(spark, folder, "log"))
 
 
 def hourly_weather_ingest(spark: SparkSession, folder: str) -> DataFrame:
@@ -279,33 +279,33 @@ def ensure_weather_tables(spark: SparkSession, folder: str) -> DataFrame:
 def weather_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
     work = new_work_dir(spark, "stream-ingest")
     tables = WeatherTables.from_folder(spark, folder, store=f"{work}/store")
-    return stream_ingest.weather_stream_ingest(tables, folder, f"{work}/checkpoint", "stream",
-                                               pattern="landed_response.parquet")
+    files, pattern = table_files(spark, folder, "landed_response")
+    return stream_ingest.weather_stream_ingest(tables, files, f"{work}/checkpoint", "stream", pattern=pattern)
 
 
 def stream_condition_counts(spark: SparkSession, folder: str) -> DataFrame:
     work = new_work_dir(spark, "stream-conditions")
-    return running.stream_condition_counts(spark, folder, f"{work}/result", f"{work}/checkpoint",
-                                           pattern="climate_condition.parquet")
+    files, pattern = table_files(spark, folder, "climate_condition")
+    return running.stream_condition_counts(spark, files, f"{work}/result", f"{work}/checkpoint", pattern=pattern)
 
 
 def stream_city_avg_temperature(spark: SparkSession, folder: str) -> DataFrame:
     work = new_work_dir(spark, "stream-avg")
-    return running.stream_city_avg_temperature(spark, folder, f"{work}/result", f"{work}/checkpoint",
-                                               pattern="temperature.parquet")
+    files, pattern = table_files(spark, folder, "temperature")
+    return running.stream_city_avg_temperature(spark, files, f"{work}/result", f"{work}/checkpoint", pattern=pattern)
 
 
 def stream_daily_max_temperature(spark: SparkSession, folder: str) -> DataFrame:
     work = new_work_dir(spark, "stream-daily-max")
-    return running.stream_daily_max_temperature(spark, folder, f"{work}/result", f"{work}/checkpoint",
-                                                pattern="temperature.parquet")
+    files, pattern = table_files(spark, folder, "temperature")
+    return running.stream_daily_max_temperature(spark, files, f"{work}/result", f"{work}/checkpoint", pattern=pattern)
 
 
 def stream_rejects_by_reason(spark: SparkSession, folder: str) -> DataFrame:
     work = new_work_dir(spark, "stream-rejects")
     iso = _tables(spark, folder).read("iso_country")
-    return running.stream_rejects_by_reason(spark, folder, iso, f"{work}/result", f"{work}/checkpoint",
-                                            pattern="landed_response.parquet")
+    files, pattern = table_files(spark, folder, "landed_response")
+    return running.stream_rejects_by_reason(spark, files, iso, f"{work}/result", f"{work}/checkpoint", pattern=pattern)
 
 
 # ------------------------------------------------------ forecasts and SQL

@@ -21,12 +21,8 @@ from cumulo.session import checkpoint_root
 _POSITION_BITS = 33  # monotonically_increasing_id keeps the row position in its low 33 bits
 
 
-# Up to this many rows are numbered by one ordered window in a single task.
-SINGLE_TASK_LIMIT = 1_000_000
-
-
 def number_rows(df: DataFrame, order: Sequence[Column], start: int, id_col: str,
-                stage: bool = True, single_task_limit: int = SINGLE_TASK_LIMIT) -> DataFrame:
+                stage: bool = True) -> DataFrame:
     """Add ``id_col`` = start + 1, start + 2, ... following ``order``.
 
     ``order`` must be a total order (add tie-breakers) for the ids to be the
@@ -34,15 +30,7 @@ def number_rows(df: DataFrame, order: Sequence[Column], start: int, id_col: str,
     sorted rows are checkpointed to the shared checkpoint folder, so both the
     count and the numbering read the same rows and a lost executor does not
     recompute them differently.
-
-    The row count is checked first: at most ``single_task_limit`` rows are
-    numbered by a plain ordered ``row_number()`` (one small task, no staging,
-    deterministic because the order is total); larger inputs take the
-    distributed path.
     """
-    if single_task_limit and df.limit(single_task_limit + 1).count() <= single_task_limit:
-        return df.withColumn(id_col, F.lit(start).cast("bigint")
-                             + F.row_number().over(Window.orderBy(*order)).cast("bigint"))
     staged = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id())
     if stage:
         staged = materialize(staged)
@@ -61,8 +49,7 @@ def number_rows(df: DataFrame, order: Sequence[Column], start: int, id_col: str,
 def max_id(df: DataFrame, col: str) -> int:
     """Largest value of ``col`` (0 for an empty table).
 
-    A single aggregate; with Parquet aggregate push-down it is answered from
-    file footers.
+    A single aggregate over one column.
     """
     row = df.agg(F.max(col).alias("m")).first()
     return int(row["m"]) if row and row["m"] is not None else 0

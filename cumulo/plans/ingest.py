@@ -23,6 +23,7 @@ same rows and ids whatever was written before it failed.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -295,37 +296,38 @@ def hourly_counts(plan: BatchPlan, keep_wide: bool = True) -> DataFrame:
     return out.select("hour", "table_name", "rows_added")
 
 
+_HOUR_DONE = "hour done"  # marks a loaded hour among the row counts
+
+
 def ordered_backfill(landed: DataFrame, tables: WeatherTables, iso: DataFrame, run_id: str,
                      hours_per_step: int = 24 * 366, keep_wide: bool = True) -> DataFrame:
     """Load the landed history in poll-time order, a block of hours at a time.
 
-    Each step loads ``hours_per_step`` consecutive poll hours and writes all
-    its rows before the next step starts, so later hours see the dimension rows
-    of earlier ones. Within a step, ids follow landing order, which begins with
-    the poll time, so the rows and ids equal loading the hours one by one
-    (``hours_per_step=1``). A step's ``landed`` archive partition is written
-    last; a restarted run skips finished steps and resumes at the first
-    unfinished one. Returns rows added per poll hour and table, with 0 for
-    tables an hour did not change.
+    Each step loads ``hours_per_step`` poll hours, from the first hour not yet
+    loaded, and writes all its rows before the next step starts, so later hours see
+    the dimension rows of earlier ones. Within a step, ids follow landing order,
+    which begins with the poll time, so the rows and ids equal loading the hours one
+    by one (``hours_per_step=1``). The hours of a step are marked as loaded after all
+    its rows: a restarted run resumes at the first unmarked hour, with any step
+    size, and loads hours that landed late. Returns rows added per poll hour and
+    table, with 0 for tables an hour did not change.
     """
-    hours = landed.select(hour_of("fetched_at").alias("hour")).distinct()
-    bounds = hours.agg(F.min("hour").alias("lo"), F.max("hour").alias("hi")).first()
-    if bounds is None or bounds["lo"] is None:
-        return tables.spark.createDataFrame([], "hour timestamp_ntz, table_name string, rows_added bigint")
+    hour = hour_of("fetched_at")
+    hours = landed.select(hour.alias("hour")).distinct()
     step = dt.timedelta(hours=hours_per_step)
-    done = _finished_batches(tables, f"{run_id}-")
-    lo = bounds["lo"]
-    while lo <= bounds["hi"]:
-        hi = lo + step
+    while True:
+        done = _step_counts(tables, f"{run_id}-").where(F.col("table_name") == _HOUR_DONE).select("hour")
+        pending = hours.join(done, "hour", "left_anti")
+        lo = pending.agg(F.min("hour")).first()[0]
+        if lo is None:
+            break
+        block = pending.where(F.col("hour") < F.lit((lo + step).isoformat(sep=" ")).cast("timestamp_ntz"))
+        chunk = landed.join(block, hour == block["hour"], "left_semi")
         batch_id = f"{run_id}-{lo:%Y%m%d%H}"
-        chunk = landed.where((F.col("fetched_at") >= F.lit(lo.isoformat(sep=" ")).cast("timestamp_ntz"))
-                             & (F.col("fetched_at") < F.lit(hi.isoformat(sep=" ")).cast("timestamp_ntz")))
-        if batch_id not in done:
-            plan = plan_batch(chunk, tables, iso, exclude_batch=batch_id)
-            publish(plan, tables, batch_id, keep_wide)
-            # The step's counts are its completion mark, written after all its rows.
-            write_batch(hourly_counts(plan, keep_wide), tables.store_path(PROGRESS), ["batch"], batch_id)
-        lo = hi
+        plan = plan_batch(chunk, tables, iso, exclude_batch=batch_id)
+        publish(plan, tables, batch_id, keep_wide)
+        marks = block.select("hour", F.lit(0).cast("bigint").alias("rows_added"), F.lit(_HOUR_DONE).alias("table_name"))
+        write_batch(hourly_counts(plan, keep_wide).unionByName(marks), tables.store_path(PROGRESS), ["batch"], batch_id)
     found = _step_counts(tables, f"{run_id}-")
     grid = hours.select("hour", F.explode(F.array(*[F.lit(t) for t in REPORTED_TABLES])).alias("table_name"))
     return (grid.join(found, ["hour", "table_name"], "left")
@@ -333,13 +335,6 @@ def ordered_backfill(landed: DataFrame, tables: WeatherTables, iso: DataFrame, r
                         .alias("rows_added")))
 
 
-def _finished_batches(tables: WeatherTables, prefix: str) -> set[str]:
-    progress = read_table(tables.spark, _PROGRESS_SCHEMA, [tables.store_path(PROGRESS)],
-                          [schemas.StructField("batch", schemas.StringType(), True)])
-    return {r["batch"] for r in progress.where(F.col("batch").startswith(prefix))
-            .select("batch").distinct().collect()}
-
-
 def _step_counts(tables: WeatherTables, prefix: str) -> DataFrame:
     progress = read_table(tables.spark, _PROGRESS_SCHEMA, [tables.store_path(PROGRESS)],
                           [schemas.StructField("batch", schemas.StringType(), True)])
@@ -363,6 +358,14 @@ def landed_rejects(landed: DataFrame, iso: DataFrame) -> DataFrame:
     return landing.rejected(landing.classify(landing.distinct_landed(landed), iso))
 
 
+def store_rejects(tables: WeatherTables, batch_id: str) -> DataFrame:
+    """Write the rejected landed rows to the ``rejects`` table; return the batch read back."""
+    rows = landed_rejects(tables.read("landed_response"), tables.read("iso_country"))
+    table, schema, partitions = _TARGETS["rejects"]
+    write_batch(rows.select(*[f.name for f in schema.fields]), tables.store_path(table), partitions, batch_id)
+    return read_table(tables.spark, schema, [f"{tables.store_path(table)}/batch={batch_id}"])
+
+
 def _plan(tables: WeatherTables) -> BatchPlan:
     return plan_batch(tables.read("landed_response"), tables, tables.read("iso_country"))
 
@@ -418,13 +421,14 @@ def assign_reading_ids(tables: WeatherTables) -> DataFrame:
         "temperature_id", "city_pos", "fetched_at", "date", "temperature_c", "feels_temp_c")
 
 
-def append_observation_log(tables: WeatherTables, batch_id: str) -> DataFrame:
-    """Append the batch's accepted readings to the wide log; return the rows added.
+def append_observation_log(tables: WeatherTables, batch_id: str | None = None) -> DataFrame:
+    """Append the accepted readings to the wide log; return the rows added.
 
     Only the batch's own partition of the log folder is written: earlier rows
-    and files stay as they are, and two writes under different batch ids are
-    both kept.
+    and files stay as they are. Every append gets an id of its own, so all are
+    kept; name the ``batch_id`` of an interrupted append to retry it instead.
     """
+    batch_id = batch_id or f"append-{uuid.uuid4().hex[:12]}"
     plan = _plan_for_store(tables, batch_id)
     table, schema, partitions = _TARGETS["observations"]
     out = (plan.observations.select(*[f.name for f in schema.fields])

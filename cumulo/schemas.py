@@ -45,7 +45,7 @@ REJECTS = StructType(LANDED_RESPONSE.fields + [StructField("reason", _STRING, Tr
 # The parts of the provider payloads that are read. Other fields are ignored.
 GEOCODE_PAYLOAD = "array<struct<lat: double, lon: double>>"
 WEATHER_PAYLOAD = (
-    "struct<current: struct<dt: bigint, temp: double, feels_like: double, humidity: double, "
+    "struct<current: struct<dt: double, temp: double, feels_like: double, humidity: double, "
     "clouds: double, wind_speed: double, wind_deg: double, weather: array<struct<main: string>>>>")
 
 TABLES: dict[str, StructType] = {

@@ -9,8 +9,7 @@ from pyspark.sql import SparkSession
 # Settings every job expects. Times are naive UTC, so the session zone is pinned
 # to UTC; adaptive execution re-plans joins and partition counts at run time
 # (broadcasting a join side only once its measured size is under the threshold,
-# splitting skewed shuffle partitions); Parquet min/max/count can be answered
-# from footers.
+# splitting skewed shuffle partitions).
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",

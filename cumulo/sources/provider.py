@@ -18,6 +18,7 @@ import datetime as dt
 from collections.abc import Callable
 from urllib.parse import quote
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -56,7 +57,8 @@ def _call_in_partitions(df: DataFrame, build_url, out_col: str, fetch: Fetch, co
         for pdf in batches:
             bodies, errors = [], []
             for row in pdf.itertuples(index=False):
-                body, error = fetch(build_url(row._asdict()))
+                url = build_url(row._asdict())
+                body, error = fetch(url) if url else (None, None)
                 bodies.append(body)
                 errors.append(error)
             yield pdf.assign(**{out_col: bodies, "error": errors})
@@ -94,24 +96,20 @@ def fetch_current_weather(coords: DataFrame, fetch: Fetch, api_key: str, base_ur
     ``error`` (the first error of the row).
     """
     def url(row):
+        if pd.isna(row["latitude"]) or pd.isna(row["longitude"]):
+            return None
         return (f"{base_url}?lat={row['latitude']}&lon={row['longitude']}&units=metric"
                 f"&exclude={EXCLUDED_BLOCKS}&appid={quote(api_key)}")
 
-    located = coords.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
     previous = "error" in coords.columns
     if previous:
-        located = located.withColumnRenamed("error", "_earlier_error")
-    fields = [f for f in located.schema.fields]
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)
-    out = _call_in_partitions(located, url, "weather_json", fetch, concurrency,
+        coords = coords.withColumnRenamed("error", "_earlier_error")
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in coords.schema.fields)
+    out = _call_in_partitions(coords, url, "weather_json", fetch, concurrency,
                               schema + ", weather_json string, error string")
     if previous:
         out = out.withColumn("error", F.coalesce("_earlier_error", "error")).drop("_earlier_error")
-    missing = coords.where(F.col("latitude").isNull() | F.col("longitude").isNull())
-    missing = missing.withColumn("weather_json", F.lit(None).cast("string"))
-    if not previous:
-        missing = missing.withColumn("error", F.lit(None).cast("string"))
-    return out.unionByName(missing.select(*out.columns))
+    return out
 
 
 def fetch_and_land(cities: DataFrame, fetch: Fetch, api_key: str, poll_time: dt.datetime,
@@ -136,4 +134,4 @@ def fetch_and_land(cities: DataFrame, fetch: Fetch, api_key: str, poll_time: dt.
 
 def land(landed: DataFrame, landing_folder: str) -> None:
     """Append one poll's landed rows to the landing folder (a new file set per poll)."""
-    landed.coalesce(1).write.mode("append").parquet(landing_folder)
+    landed.write.mode("append").parquet(landing_folder)

@@ -128,13 +128,14 @@ def write_batch(df: DataFrame, path: str, partitions: list[str], batch_id: str)
     """Replace the folder ``<path>/batch=<batch_id>`` with ``df``.
 
     A batch only ever writes its own folder, so a retry replaces exactly what
-    an interrupted attempt left and no other batch is touched. Inside it, rows
-    are split by the remaining partition columns (``day``); each such folder
-    is written by one task (one file), and an explicit task count keeps
-    adaptive execution from merging all folders into one writing task.
+    an interrupted attempt left, days it no longer has included, and no other
+    batch is touched. Inside it, rows are split by the remaining partition
+    columns (``day``): tasks get about equal shares, so a large day is written
+    by many tasks and small days by one.
     """
     inner = [p for p in partitions if p != "batch"]
     out = df.drop("batch")
     if inner:
-        out = out.repartition(out.sparkSession.sparkContext.defaultParallelism, *inner)
-    out.write.mode("overwrite").partitionBy(*inner).parquet(f"{path}/batch={batch_id}")
+        out = out.hint("rebalance", *inner)
+    (out.write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy(*inner).parquet(f"{path}/batch={batch_id}"))

@@ -15,3 +15,16 @@ def stream_files(spark: SparkSession, folder: str, schema: StructType, pattern:
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(folder)
+
+
+def table_files(spark: SparkSession, folder: str, name: str) -> tuple[str, str | None]:
+    """The folder to watch for a table's files, and the pattern of their names.
+
+    A table is a folder of files, or one file among others, which a stream can only
+    pick by its name.
+    """
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{name}.parquet")
+    files = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    if files.exists(path) and files.getFileStatus(path).isDirectory():
+        return path.toString(), None
+    return folder, f"{name}.parquet"

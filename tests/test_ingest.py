@@ -155,13 +155,12 @@ def test_reading_ids_continue_and_ignore_partitioning(spark, sf001):
     assert first.exceptAll(again).count() == 0 and again.exceptAll(first).count() == 0
 
 
-def test_distributed_numbering_equals_single_task(spark):
+def test_numbering_follows_the_order(spark):
     df = spark.range(5000).withColumn("k", (F.col("id") * 7919) % 5003).repartition(7)
-    small = number_rows(df, [F.col("k"), F.col("id")], 10, "n")
-    big = number_rows(df, [F.col("k"), F.col("id")], 10, "n", single_task_limit=0)
-    assert big.exceptAll(small).count() == 0
-    assert big.agg(F.min("n"), F.max("n"), F.count_distinct("n")).first() == (11, 5010, 5000)
-    assert dict(small.dtypes)["n"] == dict(big.dtypes)["n"] == "bigint"
+    numbered = number_rows(df, [F.col("k"), F.col("id")], 10, "n")
+    expected = {(r.k, r.id): n for n, r in enumerate(df.orderBy("k", "id").collect(), 11)}
+    assert {(r.k, r.id): r.n for r in numbered.collect()} == expected
+    assert dict(numbered.dtypes)["n"] == "bigint"
 
 
 def test_tracked_city_validation(spark, tmp_path):
