@@ -25,7 +25,7 @@ from tokenizers import Tokenizer
 from cumulo.llm.batches import text_blocks
 from cumulo.llm.staging import stored
 
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 150_000
 # The characters with Unicode's White_Space property.
 SPACES = r"\t\n\v\f\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _STRETCH = re.compile(f"[{SPACES}]*[^{SPACES}]+|[{SPACES}]+")

@@ -19,7 +19,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 300_000
 
 
 def _byte_symbols() -> list[str]:
