@@ -11,63 +11,57 @@ documents there are; ranks and places are worked out on the executors.
 from __future__ import annotations
 
 import bisect
-import re
+import json
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from cumulo.llm.batches import text_blocks
 from cumulo.llm.staging import stored
+from cumulo.llm.token_counts import byte_symbols
 
-REMEMBERED_WORDS = 150_000
-# The characters with Unicode's White_Space property.
-SPACES = r"\t\n\v\f\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_STRETCH = re.compile(f"[{SPACES}]*[^{SPACES}]+|[{SPACES}]+")
-_UNEVEN = re.compile(r"\s | \s| $")
+# How byte-level tokenizers cut a text before merging.
+SPLIT = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"
 
 
-class _Ids(dict):
-    """The ids of each stretch of text, as little-endian 32-bit numbers."""
+def byte_level_encoding(definition: str) -> tiktoken.Encoding:
+    """A fast encoder with the ids of a byte-level tokenizer file, special tokens included.
 
-    def __init__(self, tokenizer: Tokenizer, before: str):
-        super().__init__()
-        self.tokenizer, self.before = tokenizer, before
-
-    def __missing__(self, stretch: str) -> bytes:
-        ids = self.tokenizer.encode(self.before + stretch, add_special_tokens=False).ids
-        if len(self) >= REMEMBERED_WORDS:
-            self.clear()
-        found = self[stretch] = np.array(ids, "<u4").tobytes()
-        return found
+    It ranks merges by the id of what they make, so ids must rise in merge order.
+    """
+    tokenizer = json.loads(definition)
+    vocabulary, merges = tokenizer["model"]["vocab"], tokenizer["model"]["merges"]
+    made = [vocabulary["".join(m.split(" ") if isinstance(m, str) else m)] for m in merges]
+    if any(a >= b for a, b in zip(made, made[1:])):
+        raise ValueError("the tokenizer's ids do not follow the order of its merges")
+    special = {token["content"]: token["id"] for token in tokenizer["added_tokens"]}
+    byte = {symbol: value for value, symbol in enumerate(byte_symbols())}
+    ranks = {bytes(map(byte.__getitem__, token)): number for token, number in vocabulary.items() if token not in special}
+    return tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
 class TextIds:
-    """Token ids of texts by a byte-level tokenizer whose tokens hold blanks only in front.
-
-    No token goes from a visible character to a blank, so the stretches between are
-    tokenised by themselves, and each only when first met.
-    """
+    """Token ids of texts, as the tokenizer file gives them."""
 
     def __init__(self, definition: str):
-        tokenizer = Tokenizer.from_str(definition)
-        self.plain, self.spaced = _Ids(tokenizer, ""), _Ids(tokenizer, " ")
+        self.definition, self.encoding = definition, byte_level_encoding(definition)
 
-    def of_text(self, text: str) -> bytes:
-        if _UNEVEN.search(text):
-            return b"".join(map(self.plain.__getitem__, _STRETCH.findall(text)))
-        first, *others = text.split(" ")
-        return self.plain[first] + b"".join(map(self.spaced.__getitem__, others))
+    def of_text(self, text: str) -> np.ndarray:
+        try:
+            ids = self.encoding.encode_to_numpy(text, allowed_special="all")
+        except ValueError:  # a run of about a million blanks is too much for the fast encoder's pattern
+            ids = Tokenizer.from_str(self.definition).encode(text, add_special_tokens=False).ids
+        return np.asarray(ids, "<u4")
 
 
-@lru_cache(maxsize=2)
-def _text_ids(definition: str) -> TextIds:
-    return TextIds(definition)
+_text_ids = lru_cache(maxsize=2)(TextIds)
 
 
 def _pieces(batches: Iterator[pa.RecordBatch], definition: str, size: int, end_id: int,
@@ -76,7 +70,7 @@ def _pieces(batches: Iterator[pa.RecordBatch], definition: str, size: int, end_i
     for block in text_blocks(batches, "text"):
         rows, columns = [], [[], [], [], [], []]
         for row, text in enumerate(block.rows.column("text")):
-            ids = encoder.of_text(text.as_py() or "") + end
+            ids = encoder.of_text(text.as_py() or "").tobytes() + end
             total = len(ids) // 4
             starts = [0, *range(total % size or size, total, size)]
             for piece, (start, stop) in enumerate(zip(starts, [*starts[1:], total])):

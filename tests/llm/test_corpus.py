@@ -100,6 +100,19 @@ def test_token_counts_and_ids_match_the_library(spark, documents):
         assert (part["offset"] == part["length"].cumsum() - part["length"]).all() and part["length"].sum() <= 2048
 
 
+def test_ids_of_odd_texts_match_the_library():
+    from tokenizers import Tokenizer
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    library = Tokenizer.from_file(path)
+    with open(path, encoding="utf-8") as file:
+        encoder = packing.TextIds(file.read())
+    # Made-up texts: runs of blanks, contractions, special tokens, long runs of one character.
+    for text in ["", " ", "  a b", "a \n\n b ", "x\t y\r\n", "it's I'LL 's", "a <|endoftext|> b", "\x1c\x85\u3000 z", "1234 5,6!?",
+                 " " * 2_000_000 + "x", "\n " * 100_000 + "x", "ab" * 50_000, "é的😀" * 30]:
+        assert encoder.of_text(text).tolist() == library.encode(text, add_special_tokens=False).ids
+
+
+
 def test_best_fit_places_every_piece_once():
     places = packing.best_fit({5: 7, 3: 4, 10: 2, 1: 9}, 10)
     taken = Counter((s + i, o + j) for n, low, high, s, o in places for i in range(high - low + 1) for j in range(n))
