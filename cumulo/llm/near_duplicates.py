@@ -10,9 +10,10 @@
    one bit. The bits in which two sketches differ count the samples in which the
    classes differ, which estimates high similarities well and costs one XOR.
 4. Links are confirmed on the full sets. First each class tries its closest
-   partner of all bands, which joins most of a large group by few links. Then only pairs that are still in different components are tried, all
-   of them. No pair that could change a component is left out, and no group is
-   ever expanded into all of its pairs.
+   partner of all bands, which joins most of a large group by few links. Then only
+   pairs that are still in different components are tried, all of them. No pair that
+   could change a component is left out, and no group is ever expanded into all of
+   its pairs.
 """
 
 from __future__ import annotations
