@@ -30,9 +30,21 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near duplicates."""
-    groups = near_duplicates.near_duplicates(docs.select("doc_id", "text")).filter("not kept").select("doc_id").distinct()
-    return docs.join(groups, "doc_id", "left_anti").select(docs.columns)
+    """One document of each group of near duplicates, of the smallest id there is.
+
+    Ids may be missing or repeated, so rows are told apart by all they hold. Of equal
+    rows with any words, one stays.
+    """
+    content = F.xxhash64(F.struct("*")).alias("content")
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", content)
+    found = near_duplicates.near_duplicates(docs.select(key.alias("key"), "text"), "key").select(
+        "key.content", "n_shingles", "kept")
+    # Equal contents are all kept or all not.
+    marks = (found.filter("n_shingles > 0").groupBy("content").agg(F.first("kept").alias("kept"), F.count("*").alias("copies"))
+             .filter("not kept or copies > 1").select("content", "kept"))
+    rows = docs.select(F.struct("*").alias("row"), content).join(stored(marks, "copies"), "content", "left")
+    once = rows.filter("kept").dropDuplicates(["content"])
+    return rows.filter("kept is null").unionByName(once).select("row.*")
 
 
 def cut_repeated_strings(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

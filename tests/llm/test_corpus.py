@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from cumulo.llm import (chat, decontamination, near_duplicates, neighbours, packing, page_text, repeats, resampling,
                         token_counts, toxicity)
 from cumulo.llm.components import connected_components
@@ -181,3 +182,16 @@ def test_empty_tables(spark):
     assert resampling.resampled(none, labels).count() == 0
     assert (toxicity.severity_model(none, labels).weights == 0).all()
     assert neighbours.nearest_neighbours(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
+
+
+def test_pipeline_keeps_one_row_of_each_group(spark):
+    """Repeated rows, copies without an id, and two texts under one id, of which one is a near copy."""
+    texts = [passage(i, 150) for i in range(20, 25)]
+    near = texts[2].replace("alpha", "omega", 1)
+    rows = [(1, texts[0]), (1, texts[0]), (2, texts[1]), (None, texts[1]), (3, texts[2]), (4, near), (4, texts[3]),
+            (None, texts[4]), (None, texts[4]), (5, ""), (5, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    for stage in (corpus_pipeline.drop_near_duplicates, corpus_pipeline.cut_repeated_strings):
+        docs = stage(spark, docs, "")
+        expected = [(1, texts[0]), (2, texts[1]), (3, texts[2]), (4, texts[3]), (None, texts[4]), (5, ""), (5, "")]
+        assert Counter(map(tuple, docs.collect())) == Counter(expected)
