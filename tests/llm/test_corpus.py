@@ -195,3 +195,10 @@ def test_pipeline_keeps_one_row_of_each_group(spark):
         docs = stage(spark, docs, "")
         expected = [(1, texts[0]), (2, texts[1]), (3, texts[2]), (4, texts[3]), (None, texts[4]), (5, ""), (5, "")]
         assert Counter(map(tuple, docs.collect())) == Counter(expected)
+
+
+def test_pipeline_returns_the_token_ids(spark):
+    from tokenizers import Tokenizer
+    library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    row = corpus_pipeline.pack(spark, spark.createDataFrame([(1, "alpha beta")], "doc_id long, text string"), "").first()
+    assert np.frombuffer(row["ids"], "<u4").tolist() == [*library.encode("alpha beta").ids, 0]
