@@ -48,9 +48,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def cut_repeated_strings(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents without strings of 400 bytes found elsewhere; emptied ones go."""
-    cut = repeats.without_repeats(docs, whole_characters=True)
-    left = cut.filter((F.col("n_removed") == 0) | (F.length("kept") > 0))
+    """Documents without strings of 400 bytes, or of over 50 words, found elsewhere; emptied ones go."""
+    cut = repeats.without_repeats(docs, whole_characters=True, words=51)
+    left = cut.filter((F.col("n_removed") == 0) | F.col("kept").cast("string").rlike(r"\S"))
     text = F.when(F.col("n_removed") == 0, F.col("document.text")).otherwise(F.col("kept").cast("string"))
     return left.select(_with_text("document", docs.columns, text))
 

@@ -67,10 +67,14 @@ class TextBlock:
 
     def running_sum(self, data: np.ndarray | None = None) -> np.ndarray:
         """The running sum from which ``part_hash`` takes fingerprints."""
-        data = self.data if data is None else data
-        total = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(_BYTE_VALUES[data] * powers(len(data) + 1)[0][: len(data)], out=total[1:])
-        return total
+        return running_sum(_BYTE_VALUES[self.data if data is None else data])
+
+
+def running_sum(values: np.ndarray) -> np.ndarray:
+    """The running sum of any 64-bit values from which ``part_hash`` takes fingerprints."""
+    total = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * powers(len(values) + 1)[0][: len(values)], out=total[1:])
+    return total
 
 
 def part_hash(total: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -90,21 +94,26 @@ def text_blocks(batches: Iterable[pa.RecordBatch], column: str, size: int = BLOC
             start = end
 
 
+def word_places(data: np.ndarray, word_bytes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the words of some bytes start, and where they end."""
+    inside = np.zeros(len(data) + 2, np.int8)
+    inside[1:-1] = word_bytes[data]
+    edges = np.flatnonzero(inside[1:] != inside[:-1])
+    return edges[::2], edges[1::2]
+
+
 class Words:
     """The words of a block: fingerprints, byte ranges and counts by text.
 
     ``word_bytes`` says for each of the 256 byte values whether it belongs to a
-    word. Letters A to Z count as a to z. Words never cross texts: the newline
-    between texts must not be a word byte.
+    word. Letters A to Z count as a to z, unless ``exact``. Words never cross texts:
+    the newline between texts must not be a word byte.
     """
 
-    def __init__(self, block: TextBlock, word_bytes: np.ndarray):
-        lowered = _LOWER[block.data]
-        inside = np.zeros(len(lowered) + 2, np.int8)
-        inside[1:-1] = word_bytes[lowered]
-        edges = np.flatnonzero(inside[1:] != inside[:-1])
-        self.starts, self.ends = edges[::2], edges[1::2]
-        self.hashes = mix(part_hash(block.running_sum(lowered), self.starts, self.ends))
+    def __init__(self, block: TextBlock, word_bytes: np.ndarray, exact: bool = False):
+        data = block.data if exact else _LOWER[block.data]
+        self.starts, self.ends = word_places(data, word_bytes)
+        self.hashes = mix(part_hash(block.running_sum(data), self.starts, self.ends))
         self.first = np.searchsorted(self.starts, block.starts)
         self.counts = np.searchsorted(self.starts, block.ends) - self.first
 

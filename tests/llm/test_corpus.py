@@ -50,6 +50,23 @@ def test_repeated_strings_match_brute_force(documents):
     assert sorted(found) == sorted(expected)
 
 
+def test_repeated_passages_of_few_bytes_match_brute_force(spark):
+    """Short words: shared passages of 51 words and more go, those of 50 stay."""
+    letters = lambda seed, n: random.Random(seed).choices("a b c d e f g h i j k l m é".split(), k=n)
+    texts = [letters(1, 30) + letters(2, 51) + letters(3, 40), letters(4, 9) + letters(2, 51), letters(5, 60) + letters(6, 50),
+             letters(6, 50) + letters(7, 70), letters(8, 5) + letters(9, 64) + letters(10, 1), letters(9, 64) + letters(11, 80),
+             ["x"] * 55, letters(12, 51), letters(12, 51), []]
+    counts = Counter(tuple(t[i : i + 51]) for t in texts for i in range(len(t) - 50))
+    expected = []
+    for text in texts:
+        gone = {i + j for i in range(len(text) - 50) if counts[tuple(text[i : i + 51])] > 1 for j in range(51)}
+        expected.append([w for i, w in enumerate(text) if i not in gone])
+    assert [len(e) for e in expected] == [70, 9, 110, 120, 6, 80, 0, 0, 0, 0]
+    docs = spark.createDataFrame([(i, (" ", "\n ")[i % 2].join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = {r.doc_id: r.text.split() for r in corpus_pipeline.cut_repeated_strings(spark, docs.repartition(3), "").collect()}
+    assert found == {i: e for i, e in enumerate(expected) if e or not texts[i]}
+
+
 def test_near_duplicates_match_all_pairs(documents):
     rows = {r.doc_id: r.text for r in documents.collect()}
     sets = {}
