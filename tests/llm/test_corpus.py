@@ -172,6 +172,17 @@ def test_main_text_with_and_without_a_marked_article(spark):
     assert texts == {0: "A&B\nx y z", 1: "", **{i: passage(i, 20) for i in range(2, 12)}}
 
 
+def test_articles_stay_whatever_their_labels():
+    for page in ['<main class="has-sidebar"><p>x y</main>', '<article class="hentry tag-search comments-open">x y</article>',
+                 '<div class="has-sidebar"><div id="sidebar">no</div><article>x y</article></div>',
+                 '<form id="search"><main><nav>no</nav>x y</main></form>', '<div class="menu-open" role="main">x y</div>',
+                 '<article>x y<div id="comments"><article class="comment-body">no</article></div></article>',
+                 '<article><header>x y</header></article><aside><article>no</article></aside>']:
+        assert page_text.text_blocks_of(page) == (["x y"], True), page
+    for page in ["<!-- <main> --><p>x y</p>", '<script>"<article>"</script><p>x y</p>', "<article></article><p>x y</p>"]:
+        assert page_text.text_blocks_of(page) == (["x y"], False), page
+
+
 def test_neighbours_are_mostly_the_nearest(spark):
     vectors = np.random.default_rng(0).normal(size=(1000, 16))
     vectors[7] = vectors[0]
