@@ -183,6 +183,15 @@ def test_articles_stay_whatever_their_labels():
         assert page_text.text_blocks_of(page) == (["x y"], False), page
 
 
+def test_boilerplate_is_found_over_the_whole_host(spark):
+    """A notice on 150 of 1,100 pages, and an address that cannot be parsed."""
+    notice = "Our shop is closed on all public holidays"
+    pages = [(i, "http://c.example/", f"<p>{passage(i, 30)}</p>" + f"<p>{notice}</p>" * (i < 150)) for i in range(1100)]
+    pages.append((1100, "http://c.example/a b|[", "<p>x y</p>"))
+    found = page_text.main_text(spark.createDataFrame(pages, "page_id long, url string, html string").repartition(3)).collect()
+    assert {r.page.page_id: r.text for r in found} == {**{i: passage(i, 30) for i in range(1100)}, 1100: "x y"}
+
+
 def test_neighbours_are_mostly_the_nearest(spark):
     vectors = np.random.default_rng(0).normal(size=(1000, 16))
     vectors[7] = vectors[0]
