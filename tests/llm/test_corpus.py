@@ -208,6 +208,21 @@ def test_neighbours_are_mostly_the_nearest(spark):
     assert found[(found.query_id == 0) & (found["rank"] == 1)]["vec_id"].item() == 7
 
 
+def test_neighbours_in_a_large_group_of_near_copies(spark):
+    random_state = np.random.default_rng(1)
+    vectors = random_state.normal(size=(4000, 64))
+    vectors[:2000] = vectors[0] + 0.02 * random_state.normal(size=(2000, 64))
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = neighbours.nearest_neighbours(rows).toPandas()
+    units = vectors / np.linalg.norm(vectors, axis=1)[:, None]
+    hits = {True: 0, False: 0}
+    for query, part in found.groupby("query_id"):
+        scores = units @ units[query]
+        scores[query] = -2
+        hits[query < 2000] += len(set(np.argsort(-scores)[:5]) & set(part["vec_id"]))
+    assert len(found) == 400 and min(hits.values()) >= 180, hits
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
