@@ -9,11 +9,10 @@
    hash ranges, is folded into an odd sketch: a bitmap in which each sample flips
    one bit. The bits in which two sketches differ count the samples in which the
    classes differ, which estimates high similarities well and costs one XOR.
-4. Links are confirmed on the full sets. First each class tries its closest
-   partner of all bands, which joins most of a large group by few links. Then only
-   pairs that are still in different components are tried, all of them. No pair that
-   could change a component is left out, and no group is ever expanded into all of
-   its pairs.
+4. Classes that close sketches connect are a *family*. Within it, links are confirmed
+   on the full sets. Both steps return only links that join what was still apart, so
+   no group is ever expanded into its pairs, and no pair that could change a component
+   is left out.
 """
 
 from __future__ import annotations
@@ -25,17 +24,16 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from cumulo.llm.batches import TextBlock, Words, mix, shingles, signed, split_by, text_blocks, whole_groups
-from cumulo.llm.components import connected_components
+from cumulo.llm.batches import mix, signed, text_blocks
+from cumulo.llm.linking import (SHINGLES_IN_PART, joined_components, row_id, shingle_sets, similar_texts,
+                                with_groups)
 from cumulo.llm.staging import stored
 
-WHITE_SPACE = " \t\n\v\f\r"
 BAND_ROWS = 5
 SAMPLES = 1024
 SKETCH_BITS = 2048
-PART_SIZE = 1000
+SKETCHES_IN_PART = 2000
 
 
 def band_count(percent: int) -> int:
@@ -59,23 +57,10 @@ def _bit_limit(sizes: np.ndarray, percent: int) -> np.ndarray:
     return SKETCH_BITS / 2 * (1 - kept) + 5 * np.sqrt(sampling + folding) + 2
 
 
-def _sets(block: TextBlock, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's distinct shingles in order, and their number by text."""
-    found, counts = shingles(Words(block, split_by(WHITE_SPACE)), size)
-    ends = np.cumsum(counts)
-    new = np.ones(len(found), bool)
-    for start, end in zip((ends - counts).tolist(), ends.tolist()):
-        found[start:end].sort()
-    new[1:] = found[1:] != found[:-1]
-    new[(ends - counts)[counts > 0]] = True
-    total = np.append(0, np.cumsum(new))
-    return found[new], total[ends] - total[ends - counts]
-
-
 def _signatures(batches: Iterator[pa.RecordBatch], size: int, bands: int) -> Iterator[pa.RecordBatch]:
     factors = mix(np.arange(1, bands * BAND_ROWS + 1, dtype=np.uint64)) | np.uint64(1)
     for block in text_blocks(batches, "text", 1 << 20):
-        found, counts = _sets(block, size)
+        found, counts = shingle_sets(block, size)
         full = np.flatnonzero(counts)
         starts = (np.cumsum(counts) - counts)[full]
         samples = np.zeros((len(factors), len(full)), np.uint64)
@@ -108,142 +93,23 @@ def _signatures(batches: Iterator[pa.RecordBatch], size: int, bands: int) -> Ite
         })
 
 
-def _similar(size: int, percent: int):
-    @F.arrow_udf(T.BooleanType())
-    def similar(left: pa.Array, right: pa.Array) -> pa.Array:
-        out = []
-        sets = [(_each_set(texts, size)) for texts in (left, right)]
-        for a, b in zip(*sets):
-            both = len(np.intersect1d(a, b, assume_unique=True))
-            out.append(100 * both >= percent * (len(a) + len(b) - both))
-        return pa.array(out, pa.bool_())
-
-    return similar
-
-
-def _each_set(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
-    for block in text_blocks([pa.record_batch({"text": texts})], "text"):
-        found, counts = _sets(block, size)
-        yield from np.split(found, np.cumsum(counts)[:-1])
-
-
-def _confirmed(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs whose full sets are similar enough."""
-    left = texts.select(F.col("class").alias("a"), F.col("text").alias("left"))
-    right = texts.select(F.col("class").alias("b"), F.col("text").alias("right"))
-    return (pairs.select("a", "b").join(left, "a").join(right, "b")
-            .filter(_similar(size, percent)("left", "right")).select("a", "b"))
-
-
-def _compare(batches: Iterator[pa.RecordBatch], percent: int, closest: bool) -> Iterator[pa.RecordBatch]:
-    """Close pairs within each block of rows; with ``closest``, only each row's closest.
-
-    Rows come sorted by block. A row is compared as one of the left (side 0), of the
-    right (side 1) or of both (side 2), and never within its component.
-    """
-    for table, edges in whole_groups(batches, "block"):
-        names, component, size, side = (table.column(c).to_numpy() for c in ("class", "component", "size", "side"))
-        sketches = table.column("sketch").combine_chunks().flatten().to_numpy().view(np.uint64).reshape(len(names), -1)
-        found = []
-        for start, stop in zip(edges, edges[1:]):
-            right = start + np.flatnonzero(side[start:stop] > 0)
-            left = start + np.flatnonzero(side[start:stop] != 1)
-            for some in np.split(left, range(32, len(left), 32)) if len(right) else []:
-                bits = np.bitwise_count(sketches[some][:, None] ^ sketches[right]).sum(-1, dtype=np.int32)
-                low, high = np.minimum(size[some][:, None], size[right]), np.maximum(size[some][:, None], size[right])
-                close = ((100 * low >= percent * high) & (component[some][:, None] != component[right])
-                         & (bits <= _bit_limit(low + high, percent)))
-                if closest:
-                    j = np.where(close, bits, SKETCH_BITS + 1).argmin(axis=1)
-                    i = np.flatnonzero(close[np.arange(len(some)), j])
-                    j = j[i]
-                else:
-                    i, j = np.nonzero(close)
-                found.append((names[some[i]], names[right[j]], bits[i, j]))
-        if found:
-            a, b, bits = (np.concatenate(x) for x in zip(*found))
-            yield pa.record_batch({"a": pa.array(a), "b": pa.array(b), "bits": pa.array(bits)})
-
-
-def _close_pairs(rows: DataFrame, percent: int, closest: bool) -> DataFrame:
-    """Close pairs (a, b, bits) of the rows that share a block."""
-    rows = rows.select("block", "class", "component", "size", "side", "sketch")
-    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (rows.repartition(parts, "block").sortWithinPartitions("block")
-            .mapInArrow(lambda batches: _compare(batches, percent, closest), "a long, b long, bits int"))
-
-
-def _crossing(members: DataFrame, known: DataFrame, percent: int) -> DataFrame:
-    """Close pairs of a band that are in different components.
-
-    A band's largest component is only compared with what stands outside it. Large
-    bands are cut into parts, and every part meets every part in a block of its own.
-    """
-    placed = members.join(known.withColumnRenamed("node", "class"), "class", "left").withColumn(
-        "component", F.coalesce("component", "class"))
-    largest = (placed.groupBy("band", "component").count().groupBy("band")
-               .agg(F.max_by("component", "count").alias("largest"), F.max("count").alias("inside"),
-                    F.sum("count").alias("all"))
-               .filter("inside < all")
-               .select("band", "largest", F.ceil((F.col("all") - F.col("inside")) / PART_SIZE).alias("outer_parts"),
-                       F.ceil(F.col("all") / PART_SIZE).alias("parts")))
-    placed = stored(placed.drop("count").join(largest, "band"), "apart")
-    one_of = lambda count: F.pmod(F.xxhash64("class"), count)
-    every = lambda count: F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
-    left = (placed.filter("component <> largest").withColumn("i", one_of(F.col("outer_parts")))
-            .withColumn("j", every("parts")).withColumn("side", F.lit(0)))
-    right = (placed.withColumn("j", one_of(F.col("parts")))
-             .withColumn("i", every("outer_parts")).withColumn("side", F.lit(1)))
-    blocks = left.unionByName(right).withColumn("block", F.xxhash64("band", "i", "j"))
-    pairs = _close_pairs(blocks, percent, closest=False)
-    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "bits").distinct()
-
-
-def _apart(pairs: DataFrame, known: DataFrame) -> DataFrame:
-    """The pairs in different components, ``x`` and ``y``."""
-    for node, component in (("a", "x"), ("b", "y")):
-        names = known.select(F.col("node").alias(node), F.col("component").alias(component))
-        pairs = pairs.join(names, node, "left").withColumn(component, F.coalesce(component, node))
-    return pairs.filter("x <> y")
-
-
-def near_duplicate_classes(texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """The shingle set and component of each text (id, text) that has a word.
+def close_sketches(percent: int):
+    """Compares the column ``sketch`` of sets of the given ``size``."""
+    def prepare(table: pa.Table):
+        size = table.column("size").to_numpy()
+        sketches = table.column("sketch").combine_chunks().flatten().to_numpy().view(np.uint64).reshape(len(size), -1)
 
-    Returns ``id``, ``n_shingles`` and ``component``.
-    """
-    bands = band_count(percent)
-    signatures = stored(texts.mapInArrow(
-        lambda batches: _signatures(batches, size, bands),
-        "id long, class long, n_shingles long, bands array<long>, sketch array<long>"), "signatures")
-    classes = signatures.groupBy("class").agg(F.min("id").alias("id"))
-    crowded = (signatures.select("class", F.explode("bands").alias("band")).groupBy("band")
-               .agg(F.min("class").alias("low"), F.max("class").alias("high"), F.count("*").alias("count"))
-               .filter("low <> high").select("band", "count"))
-    spread = signatures.join(classes, ["class", "id"], "left_semi").dropDuplicates(["class"]).select(
-        "class", F.col("n_shingles").alias("size"), "sketch", F.explode("bands").alias("band"))
-    members = stored(spread.join(crowded, "band"), "members")
-    needed = members.select("class").distinct().join(classes, "class")
-    needed = stored(texts.join(needed, "id").dropDuplicates(["class"]).select("class", "text"), "texts")
+        def alike(i: int, others: np.ndarray) -> np.ndarray:
+            low, high = np.minimum(size[others], size[i]), np.maximum(size[others], size[i])
+            out = 100 * low >= percent * high
+            near = np.flatnonzero(out)
+            bits = np.bitwise_count(sketches[others[near]] ^ sketches[i]).sum(axis=1, dtype=np.int32)
+            out[near] = bits <= _bit_limit(low[near] + high[near], percent)
+            return out
 
-    # Within parts of bounded size, each class tries the closest class of all its bands.
-    part = F.pmod(F.xxhash64("class"), F.ceil(F.col("count") / PART_SIZE))
-    blocks = members.withColumns({"block": F.xxhash64("band", part), "component": F.col("class"), "side": F.lit(2)})
-    tried = (_close_pairs(blocks, percent, closest=True).groupBy("a").agg(F.min_by("b", "bits").alias("b"))
-             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    links = stored(_confirmed(tried, needed, size, percent), "links")
+        return alike
 
-    # What is still apart: first the closest pair of each two components, then all pairs between components.
-    known = connected_components(links)
-    crossing = stored(_crossing(members, known, percent), "crossing")
-    closest = (_apart(crossing, known).groupBy(F.least("x", "y"), F.greatest("x", "y"))
-               .agg(F.min_by(F.struct("a", "b"), "bits").alias("pair")).select("pair.*"))
-    links = stored(links.unionByName(_confirmed(closest, needed, size, percent)), "links")
-    known = connected_components(links)
-    links = stored(links.unionByName(_confirmed(_apart(crossing, known), needed, size, percent)), "links")
-    final = connected_components(links).withColumnRenamed("node", "class")
-    return signatures.select("id", "class", "n_shingles").join(final, "class", "left").select(
-        "id", "n_shingles", F.coalesce("component", "class").alias("component"))
+    return prepare
 
 
 def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text",
@@ -261,12 +127,20 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
     texts like any others; all rows of the smallest key are kept. A null key is
     never the smallest unless the group has no other.
     """
-    rows = documents.select(F.col(key).alias("key"), F.xxhash64(F.col(key), F.col(text)).alias("id"),
-                            F.col(text).alias("text"))
-    found = near_duplicate_classes(rows.select("id", "text"), words, percent).dropDuplicates(["id"])
-    joined = stored(rows.select("key", "id").join(found, "id", "left"), "grouped")
-    least = joined.filter("component is not null").groupBy("component").agg(F.min("key").alias("component_id"))
-    return (joined.join(least, "component", "left")
-            .select(F.col("key").alias(key), F.coalesce("n_shingles", F.lit(0)).alias("n_shingles"),
-                    F.coalesce("component_id", "key").alias("component_id"))
-            .withColumn("kept", F.col(key).eqNullSafe(F.col("component_id"))))
+    texts, bands = documents.select(row_id(key, text).alias("id"), F.col(text).alias("text")), band_count(percent)
+    sets = stored(texts.mapInArrow(
+        lambda batches: _signatures(batches, words, bands),
+        "id long, class long, n_shingles long, bands array<long>, sketch array<long>"), "signatures")
+    crowded = (sets.select("class", F.explode("bands").alias("group")).groupBy("group")
+               .agg(F.min("class").alias("low"), F.max("class").alias("high")).filter("low <> high").select("group"))
+    one = sets.groupBy("class").agg(F.min("id").alias("id"))
+    spread = sets.join(one, ["class", "id"], "left_semi").dropDuplicates(["class"]).select(
+        "class", F.col("n_shingles").alias("size"), "sketch", F.lit(1).alias("weight"), F.explode("bands").alias("group"))
+    families = joined_components(spread.join(crowded, "group"), close_sketches(percent), SKETCHES_IN_PART)
+
+    chosen = families.selectExpr("node as class", "component as group").join(one, "class")
+    weights = sets.select("id", F.col("n_shingles").alias("weight")).dropDuplicates(["id"])
+    members = (texts.join(chosen.join(weights, "id"), "id").dropDuplicates(["class"])
+               .select("group", "class", "weight", "text"))
+    known = joined_components(members, similar_texts(words, percent), SHINGLES_IN_PART)
+    return with_groups(documents, key, text, sets, known).withColumn("kept", F.col(key).eqNullSafe(F.col("component_id")))

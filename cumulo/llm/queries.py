@@ -15,8 +15,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cumulo.llm import (chat, decontamination, near_duplicates, neighbours, packing, page_text, repeats, resampling,
-                        token_counts, toxicity)
+from cumulo.llm import (chat, clustering, decontamination, lexical_search, near_duplicates, neighbours, packing,
+                        page_text, repeats, resampling, set_join, token_counts, toxicity)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -112,3 +112,24 @@ def extract_page_text(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every page."""
     text = page_text.main_text(_table(spark, folder, "pages"))
     return text.select("page.page_id", "page.url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def join_similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents connected by a Jaccard similarity of 0.9 or more of their three-word shingles."""
+    return set_join.similar_groups(_table(spark, folder, "documents"), words=3, percent=90)
+
+
+def cluster_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Eight clusters of the embeddings after ten rounds, with how tight they are."""
+    found, centroids = clustering.clusters(_table(spark, folder, "embeddings"))
+    sums = found.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
+    names = [(i, hashlib.sha256(",".join(map(str, centroid)).encode()).hexdigest()) for i, centroid in enumerate(centroids.tolist())]
+    digests = spark.createDataFrame(names, "cluster int, centroid_sha256 string")
+    total = sums.agg(F.sum("cluster_inertia")).first()[0]
+    return (found.join(F.broadcast(sums.join(digests, "cluster")), "cluster")
+            .select("vec_id", "cluster", "distance", "cluster_inertia", F.lit(total).cast("long").alias("inertia"), "centroid_sha256"))
+
+
+def search_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best documents for each benchmark item."""
+    return lexical_search.ranked_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
