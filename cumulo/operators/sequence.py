@@ -22,18 +22,16 @@ _POSITION_BITS = 33  # monotonically_increasing_id keeps the row position in its
 
 
 def number_rows(df: DataFrame, order: Sequence[Column], start: int, id_col: str,
-                stage: bool = True) -> DataFrame:
+                keep: Sequence[str] | None = None) -> DataFrame:
     """Add ``id_col`` = start + 1, start + 2, ... following ``order``.
 
     ``order`` must be a total order (add tie-breakers) for the ids to be the
-    same on every run and under every partitioning. With ``stage`` the
-    sorted rows are checkpointed to the shared checkpoint folder, so both the
-    count and the numbering read the same rows and a lost executor does not
-    recompute them differently.
+    same on every run and under every partitioning. The sorted rows are
+    checkpointed to the shared checkpoint folder, so both the count and the
+    numbering read the same rows and a lost executor does not recompute them
+    differently. Only the columns ``keep`` (default: all) go on after the sort.
     """
-    staged = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id())
-    if stage:
-        staged = materialize(staged)
+    staged = materialize(df.orderBy(*order).select(*(keep or df.columns), F.monotonically_increasing_id().alias("_mid")))
     part = F.shiftright(F.col("_mid"), _POSITION_BITS)
     counts = staged.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_rows"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)

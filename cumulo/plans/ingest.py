@@ -10,10 +10,10 @@ One batch of landed rows becomes new rows of ``country``, ``city``,
 3. countries, cities and coordinates absent from their tables are found with
    anti-joins on their keys (city keys ignore case and accents, a NULL state
    matches NULL) and numbered above the stored ids in landing order;
-4. accepted rows are numbered once in landing order; each fact table adds its
-   own stored maximum.
+4. accepted rows are numbered once in landing order and go on without their raw
+   bodies; each fact table adds the last id that earlier batches took.
 
-Writing (:func:`ingest_batch`) publishes dimensions first, then facts, then
+Writing (:func:`ingest_batch`) reserves the ids, then publishes dimensions first, then facts, then
 rejects, and the ``landed`` archive last. Every written folder is partitioned
 by ``batch``; a batch always plans against the tables *without* its own
 partition and overwrites exactly that partition, so a retried batch gives the
@@ -35,7 +35,8 @@ from cumulo.operators import landing
 from cumulo.operators.joins import bounded_lookup
 from cumulo.operators.sequence import materialize, max_id, number_rows
 from cumulo.sources import WeatherTables
-from cumulo.sources.tables import read_table, write_batch
+from cumulo.sources.id_ranges import IdRanges
+from cumulo.sources.tables import BATCH_FIELD, read_table, write_batch
 
 ARCHIVE = "landed"
 PROGRESS = "backfill_progress"
@@ -82,13 +83,11 @@ class BatchPlan:
     rejects: DataFrame
     new_countries: DataFrame
     new_cities: DataFrame
-    resolved: DataFrame
     new_locations: DataFrame
     temperature: DataFrame
     climate_condition: DataFrame
     observations: DataFrame
-    readings: DataFrame = None
-    bases: dict = None
+    ids: IdRanges
 
     def outputs(self) -> dict[str, DataFrame]:
         return {"country": self.new_countries, "city": self.new_cities,
@@ -122,99 +121,120 @@ def _unseen(landed: DataFrame, tables: WeatherTables, exclude_batch: str | None)
     return landed.join(seen, _null_safe(landed, seen, landing.LANDED_COLUMNS), "left_anti")
 
 
-def _new_countries(accepted: DataFrame, stored_country: DataFrame) -> DataFrame:
-    """Resolved codes missing from the table, with the first spelling in landing order."""
-    codes = accepted.groupBy("country_code").agg(
-        F.min_by("country", F.col("_key")).alias("country"),
-        F.first("country_alpha_2").alias("country_alpha_2"),
-        F.min("_key").getField("fetched_at").alias("_landed_at"))
-    return codes.join(stored_country.select("country_code"), "country_code", "left_anti").select(
-        "country_code", "country", "country_alpha_2", "_landed_at")
+# What is left of an accepted row once it has its place in the landing order.
+_READING_COLUMNS = ["city", "state", "country", "fetched_at", "country_code", "country_alpha_2", "latitude",
+                    "longitude", "date", "weather_condition", "wind_speed", "wind_deg", "humidity", "clouds",
+                    "temperature_c", "feels_temp_c"]
+
+
+def in_landing_order(accepted: DataFrame) -> DataFrame:
+    """Accepted rows with their place (``_pos``, from 1) in the landing order, without raw bodies."""
+    return number_rows(accepted, landing.landing_order(), 0, "_pos", _READING_COLUMNS + ["city_pos"])
 
 
 def _accepted_rows(tables: WeatherTables) -> DataFrame:
     rows = landing.distinct_landed(tables.read("landed_response"))
-    classified = landing.classify(rows, tables.read("iso_country")).withColumn("_key", landing.landing_key())
-    return landing.accepted(classified)
+    return landing.accepted(landing.classify(rows, tables.read("iso_country")))
+
+
+def _absent_countries(readings: DataFrame, stored: DataFrame) -> DataFrame:
+    """Resolved codes missing from the table, with the first spelling in landing order."""
+    codes = readings.groupBy("country_code").agg(
+        F.min_by("country", "_pos").alias("country"), F.first("country_alpha_2").alias("country_alpha_2"),
+        F.min("fetched_at").alias("_landed_at"))
+    return codes.join(stored.select("country_code"), "country_code", "left_anti").select(
+        "country_code", "country", "country_alpha_2", "_landed_at")
+
+
+_CITY_KEY = ["country_code", "_nk", "_sk"]
+
+
+def _spellings(readings: DataFrame) -> DataFrame:
+    """The landed spellings of city keys, with the folded key and the first place of each.
+
+    As many rows as there are cities: only these are folded, never every reading.
+    """
+    return materialize(readings.groupBy("country_code", "city", "state")
+                       .agg(F.min("_pos").alias("_first"), F.min("fetched_at").alias("_landed_at"))
+                       .withColumns({"_nk": fold_text("city"), "_sk": fold_text("state")}))
+
+
+def _stored_keys(stored: DataFrame) -> DataFrame:
+    """The lowest city_id of each stored city key."""
+    folded = stored.select("city_id", "country_code", fold_text("name").alias("_nk"), fold_text("state").alias("_sk"))
+    return materialize(folded.groupBy(*_CITY_KEY).agg(F.min("city_id").alias("city_id")))
+
+
+def _absent_cities(spellings: DataFrame, keys: DataFrame) -> DataFrame:
+    """City keys without a stored row, ranked by their first place in the landing order."""
+    groups = spellings.groupBy(*_CITY_KEY).agg(
+        F.min_by("city", "_first").alias("name"), F.min_by("state", "_first").alias("state"),
+        F.min("_first").alias("_first"), F.min("_landed_at").alias("_landed_at"))
+    absent = groups.join(keys, _null_safe(groups, keys, _CITY_KEY), "left_anti")
+    return number_rows(absent, [F.col("_first")], 0, "_rank")
+
+
+def _with_city_ids(readings: DataFrame, spellings: DataFrame, keys: DataFrame) -> DataFrame:
+    """Readings with the city_id of their key."""
+    ids = spellings.join(keys, _null_safe(spellings, keys, _CITY_KEY), "inner").select(
+        F.col("city").alias("_city"), F.col("state").alias("_state"), spellings["country_code"].alias("_code"), "city_id")
+    same = (F.col("country_code").eqNullSafe(F.col("_code")) & F.col("city").eqNullSafe(F.col("_city"))
+            & F.col("state").eqNullSafe(F.col("_state")))
+    return readings.join(ids, same, "inner").drop("_code", "_city", "_state")
+
+
+def _absent_locations(resolved: DataFrame, stored: DataFrame) -> DataFrame:
+    """Coordinates not yet stored for their city, ranked by their first place in the landing order."""
+    pairs = resolved.groupBy("city_id", "latitude", "longitude").agg(
+        F.min("_pos").alias("_first"), F.min("fetched_at").alias("_landed_at"))
+    absent = pairs.join(stored.select("city_id", "latitude", "longitude"), ["city_id", "latitude", "longitude"], "left_anti")
+    return number_rows(absent, [F.col("_first")], 0, "_rank")
+
+
+def _log_rows(resolved: DataFrame, before: int) -> DataFrame:
+    """Readings as rows of the wide log."""
+    as_double = {c: F.col(c).cast("double") for c in ("wind_speed", "humidity", "clouds", "temperature_c", "feels_temp_c")}
+    return resolved.withColumns(as_double).select(
+        (F.col("_pos") + before).alias("obs_seq"), "city_id", F.col("city").alias("city_name"),
+        F.col("state").alias("city_state"), F.col("country").alias("city_country"), "date", "weather_condition",
+        "wind_speed", F.col("wind_deg").cast("bigint").alias("wind_deg"), "humidity", "clouds", "temperature_c",
+        "feels_temp_c", F.col("fetched_at").alias("_landed_at"))
+
+
+def _resolve(readings: DataFrame, stored_city: DataFrame, ids: IdRanges) -> tuple[DataFrame, DataFrame]:
+    """The new cities of some readings, and the readings with their city_id."""
+    spellings, keys = _spellings(readings), _stored_keys(stored_city)
+    absent = _absent_cities(spellings, keys)
+    new_cities = absent.withColumn("city_id", F.col("_rank") + ids.take("city", absent.count()))
+    every_key = keys.unionByName(new_cities.select(*_CITY_KEY, "city_id"))
+    return (new_cities.select("city_id", "country_code", "name", "state", "_landed_at"),
+            _with_city_ids(readings, spellings, every_key))
 
 
 def plan_batch(landed: DataFrame, tables: WeatherTables, iso: DataFrame,
-               exclude_batch: str | None = None) -> BatchPlan:
+               batch_id: str | None = None) -> BatchPlan:
     """Plan what one batch of landed rows adds to ``tables`` (nothing is written)."""
-    rows = _unseen(landing.distinct_landed(landed), tables, exclude_batch)
-    classified = landing.classify(rows, iso).withColumn("_key", landing.landing_key())
-    classified = materialize(classified)
-    accepted = landing.accepted(classified)
+    rows = _unseen(landing.distinct_landed(landed), tables, batch_id)
+    classified = materialize(landing.classify(rows, iso))
     rejects = classified.where(F.col("reason").isNotNull()).select(
         *landing.LANDED_COLUMNS, "reason", F.col("fetched_at").alias("_landed_at"))
+    readings, ids = in_landing_order(landing.accepted(classified)), IdRanges(tables, batch_id)
+    count = readings.count()
 
-    new_countries = _new_countries(accepted, _stored(tables, "country", exclude_batch))
-
-    # Cities: fold only the distinct keys of the batch (and of the stored
-    # cities) once, then join them back; both are dimension-sized.
-    triples = accepted.select("country_code", "city", "state").distinct()
-    folded = materialize(triples.select(
-        F.col("country_code").alias("_f_code"), F.col("city").alias("_f_city"),
-        F.col("state").alias("_f_state"), fold_text("city").alias("_nk"), fold_text("state").alias("_sk")))
-    same_triple = (F.col("country_code").eqNullSafe(F.col("_f_code"))
-                   & F.col("city").eqNullSafe(F.col("_f_city")) & F.col("state").eqNullSafe(F.col("_f_state")))
-    keyed = accepted.join(folded, same_triple, "inner").drop("_f_code", "_f_city", "_f_state")
-    stored_city = _stored(tables, "city", exclude_batch)
-    city_keys = materialize(
-        stored_city.select("city_id", "country_code", fold_text("name").alias("_nk"),
-                           fold_text("state").alias("_sk"))
-        .groupBy("country_code", "_nk", "_sk").agg(F.min("city_id").alias("city_id")))
-    key_cols = ["country_code", "_nk", "_sk"]
-    groups = keyed.groupBy(*key_cols).agg(
-        F.min_by("city", F.col("_key")).alias("name"), F.min_by("state", F.col("_key")).alias("state"),
-        F.min("_key").alias("_first"))
-    unmatched = groups.join(city_keys, _null_safe(groups, city_keys, key_cols), "left_anti")
-    new_cities = number_rows(unmatched, [F.col("_first")], max_id(stored_city, "city_id"), "city_id")
-    new_cities = materialize(new_cities.select(
-        "city_id", "country_code", "name", "state", *key_cols[1:],
-        F.col("_first").getField("fetched_at").alias("_landed_at")))
-    all_keys = city_keys.unionByName(new_cities.select(*key_cols, "city_id")).select(
-        F.col("country_code").alias("_k_code"), F.col("_nk").alias("_k_nk"),
-        F.col("_sk").alias("_k_sk"), "city_id")
-    match = (F.col("country_code").eqNullSafe(F.col("_k_code")) & F.col("_nk").eqNullSafe(F.col("_k_nk"))
-             & F.col("_sk").eqNullSafe(F.col("_k_sk")))
-    resolved = materialize(keyed.join(all_keys, match, "inner").drop("_k_code", "_k_nk", "_k_sk"))
-
-    # Coordinates: pairs not yet stored for their city.
-    stored_location = _stored(tables, "city_location", exclude_batch)
-    pairs = resolved.groupBy("city_id", "latitude", "longitude").agg(F.min("_key").alias("_first"))
-    fresh = pairs.join(stored_location.select("city_id", "latitude", "longitude"),
-                       ["city_id", "latitude", "longitude"], "left_anti")
-    new_locations = number_rows(fresh, [F.col("_first")], max_id(stored_location, "location_id"),
-                                "location_id").select(
-        "location_id", "city_id", "latitude", "longitude",
-        F.col("_first").getField("fetched_at").alias("_landed_at"))
-
-    # Readings: one numbering in landing order, offset per table.
-    numbered = number_rows(resolved, [F.col("_key")], 0, "_pos")
-    base_t = max_id(_stored(tables, "temperature", exclude_batch), "temperature_id")
-    base_c = max_id(_stored(tables, "climate_condition", exclude_batch), "climate_condition_id")
-    base_o = max_id(_stored(tables, "observations", exclude_batch), "obs_seq")
+    new_cities, resolved = _resolve(readings, _stored(tables, "city", batch_id), ids)
+    absent = _absent_locations(resolved, _stored(tables, "city_location", batch_id))
+    new_locations = absent.withColumn("location_id", F.col("_rank") + ids.take("city_location", absent.count())).select(
+        "location_id", "city_id", "latitude", "longitude", "_landed_at")
     landed_at = F.col("fetched_at").alias("_landed_at")
-    temperature = numbered.select(
-        (F.col("_pos") + base_t).alias("temperature_id"), "city_id", "date", "temperature_c",
-        "feels_temp_c", landed_at)
-    climate = numbered.select(
-        (F.col("_pos") + base_c).alias("climate_condition_id"), "city_id", "date", "weather_condition",
-        "wind_speed", "wind_deg", "humidity", "clouds", landed_at)
-    observations = numbered.select(
-        (F.col("_pos") + base_o).alias("obs_seq"), "city_id", F.col("city").alias("city_name"),
-        F.col("state").alias("city_state"), F.col("country").alias("city_country"), "date",
-        "weather_condition", F.col("wind_speed").cast("double").alias("wind_speed"),
-        F.col("wind_deg").cast("bigint").alias("wind_deg"),
-        F.col("humidity").cast("double").alias("humidity"),
-        F.col("clouds").cast("double").alias("clouds"),
-        F.col("temperature_c").cast("double").alias("temperature_c"),
-        F.col("feels_temp_c").cast("double").alias("feels_temp_c"), landed_at)
-    return BatchPlan(classified, rejects, new_countries,
-                     new_cities.drop(*key_cols[1:]), resolved, new_locations, temperature, climate,
-                     observations, numbered,
-                     {"temperature": base_t, "climate_condition": base_c, "observations": base_o})
+    temperature = resolved.select(
+        (F.col("_pos") + ids.take("temperature", count)).alias("temperature_id"), "city_id", "date",
+        "temperature_c", "feels_temp_c", landed_at)
+    climate = resolved.select(
+        (F.col("_pos") + ids.take("climate_condition", count)).alias("climate_condition_id"), "city_id", "date",
+        "weather_condition", "wind_speed", "wind_deg", "humidity", "clouds", landed_at)
+    return BatchPlan(classified, rejects, _absent_countries(readings, _stored(tables, "country", batch_id)),
+                     new_cities, new_locations, temperature, climate,
+                     _log_rows(resolved, ids.take("observations", count)), ids)
 
 
 # ---------------------------------------------------------------- writing
@@ -233,6 +253,7 @@ PUBLISH_ORDER = ("country", "city", "location", "temperature", "climate_conditio
 
 def publish(plan: BatchPlan, tables: WeatherTables, batch_id: str, keep_wide: bool = False) -> dict:
     """Write a planned batch under ``batch=batch_id``; return rows added per table."""
+    plan.ids.save()
     added = {}
     for name in PUBLISH_ORDER:
         table, schema, partitions = _TARGETS[name]
@@ -271,7 +292,7 @@ def ingest_batch(landed: DataFrame, tables: WeatherTables, iso: DataFrame, batch
     with the same ``batch_id`` rewrites the same rows; a later batch holding the
     same landed rows adds nothing.
     """
-    plan = plan_batch(landed, tables, iso, exclude_batch=batch_id)
+    plan = plan_batch(landed, tables, iso, batch_id)
     added = publish(plan, tables, batch_id, keep_wide)
     return rows_added_frame(tables.spark, added)
 
@@ -296,49 +317,68 @@ def hourly_counts(plan: BatchPlan, keep_wide: bool = True) -> DataFrame:
     return out.select("hour", "table_name", "rows_added")
 
 
-_HOUR_DONE = "hour done"  # marks a loaded hour among the row counts
+# Marks among the row counts of a backfill step: the hours it covers, and that it ended.
+_COVERS, _ENDED = "covers", "ended"
 
 
 def ordered_backfill(landed: DataFrame, tables: WeatherTables, iso: DataFrame, run_id: str,
                      hours_per_step: int = 24 * 366, keep_wide: bool = True) -> DataFrame:
     """Load the landed history in poll-time order, a block of hours at a time.
 
-    Each step loads ``hours_per_step`` poll hours, from the first hour not yet
-    loaded, and writes all its rows before the next step starts, so later hours see
-    the dimension rows of earlier ones. Within a step, ids follow landing order,
-    which begins with the poll time, so the rows and ids equal loading the hours one
-    by one (``hours_per_step=1``). The hours of a step are marked as loaded after all
-    its rows: a restarted run resumes at the first unmarked hour, with any step
-    size, and loads hours that landed late. Returns rows added per poll hour and
-    table, with 0 for tables an hour did not change.
+    Each step loads up to ``hours_per_step`` poll hours and writes all its rows before
+    the next step starts, so later hours see the dimension rows of earlier ones. Within
+    a step, ids follow landing order, which begins with the poll time, so the rows and ids
+    equal loading the hours one by one (``hours_per_step=1``).
+
+    A run loads whatever the store lacks, so rows that land later are loaded by the next
+    run, in a step of their own. A step notes its hours before it writes anything; if it
+    was stopped, the next run repeats it first. Returns rows added per poll hour and table by
+    all runs of ``run_id``, with 0 for tables an hour did not change.
     """
     hour = hour_of("fetched_at")
-    hours = landed.select(hour.alias("hour")).distinct()
-    step = dt.timedelta(hours=hours_per_step)
-    while True:
-        done = _step_counts(tables, f"{run_id}-").where(F.col("table_name") == _HOUR_DONE).select("hour")
-        pending = hours.join(done, "hour", "left_anti")
-        lo = pending.agg(F.min("hour")).first()[0]
-        if lo is None:
-            break
-        block = pending.where(F.col("hour") < F.lit((lo + step).isoformat(sep=" ")).cast("timestamp_ntz"))
-        chunk = landed.join(block, hour == block["hour"], "left_semi")
-        batch_id = f"{run_id}-{lo:%Y%m%d%H}"
-        plan = plan_batch(chunk, tables, iso, exclude_batch=batch_id)
-        publish(plan, tables, batch_id, keep_wide)
-        marks = block.select("hour", F.lit(0).cast("bigint").alias("rows_added"), F.lit(_HOUR_DONE).alias("table_name"))
-        write_batch(hourly_counts(plan, keep_wide).unionByName(marks), tables.store_path(PROGRESS), ["batch"], batch_id)
-    found = _step_counts(tables, f"{run_id}-")
-    grid = hours.select("hour", F.explode(F.array(*[F.lit(t) for t in REPORTED_TABLES])).alias("table_name"))
+    steps = _steps(tables, run_id)
+    for step in [s for s in steps.values() if not s["ended"]]:
+        _load_hours(landed, tables, iso, step, keep_wide)
+    missing = _unseen(landing.distinct_landed(landed), tables, None)
+    hours = sorted(row[0] for row in missing.select(hour.alias("hour")).distinct().collect())  # one value per poll hour
+    while hours:
+        end = hours[0] + dt.timedelta(hours=hours_per_step)
+        block, hours = [h for h in hours if h < end], [h for h in hours if h >= end]
+        step = {"batch": f"{run_id}-{len(steps):06d}", "first": block[0], "last": block[-1]}
+        steps[step["batch"]] = step
+        _load_hours(landed, tables, iso, step, keep_wide)
+    found = (_progress(tables, run_id).filter(~F.col("table_name").isin(_COVERS, _ENDED))
+             .groupBy("hour", "table_name").agg(F.sum("rows_added").alias("rows_added")))
+    grid = landed.select(hour.alias("hour")).distinct().select(
+        "hour", F.explode(F.array(*[F.lit(t) for t in REPORTED_TABLES])).alias("table_name"))
     return (grid.join(found, ["hour", "table_name"], "left")
-                .select("hour", "table_name", F.coalesce("rows_added", F.lit(0)).cast("bigint")
-                        .alias("rows_added")))
+                .select("hour", "table_name", F.coalesce("rows_added", F.lit(0)).cast("bigint").alias("rows_added")))
+
+
+def _load_hours(landed: DataFrame, tables: WeatherTables, iso: DataFrame, step: dict, keep_wide: bool) -> None:
+    """Load the hours of one step, with a note of them before and the rows added after."""
+    path, batch_id = tables.store_path(PROGRESS), step["batch"]
+    covers = [(step["first"], _COVERS, 0), (step["last"], _COVERS, 0)]
+    write_batch(tables.spark.createDataFrame(covers, _PROGRESS_SCHEMA), path, ["batch"], batch_id)
+    first, last = (F.lit(h.isoformat(sep=" ")).cast("timestamp_ntz") for h in (step["first"], step["last"] + dt.timedelta(hours=1)))
+    plan = plan_batch(landed.where((F.col("fetched_at") >= first) & (F.col("fetched_at") < last)), tables, iso, batch_id)
+    publish(plan, tables, batch_id, keep_wide)
+    marks = tables.spark.createDataFrame(covers + [(step["first"], _ENDED, 0)], _PROGRESS_SCHEMA)
+    write_batch(hourly_counts(plan, keep_wide).unionByName(marks), path, ["batch"], batch_id)
+
+
+def _progress(tables: WeatherTables, run_id: str) -> DataFrame:
+    return read_table(tables.spark, _PROGRESS_SCHEMA, [tables.store_path(PROGRESS)], [BATCH_FIELD]).where(
+        F.col("batch").startswith(f"{run_id}-"))
 
 
-def _step_counts(tables: WeatherTables, prefix: str) -> DataFrame:
-    progress = read_table(tables.spark, _PROGRESS_SCHEMA, [tables.store_path(PROGRESS)],
-                          [schemas.StructField("batch", schemas.StringType(), True)])
-    return progress.where(F.col("batch").startswith(prefix)).drop("batch")
+def _steps(tables: WeatherTables, run_id: str) -> dict[str, dict]:
+    """The steps of earlier runs by batch: their hours and whether they ended."""
+    covers = F.when(F.col("table_name") == _COVERS, F.col("hour"))
+    rows = _progress(tables, run_id).groupBy("batch").agg(
+        F.min(covers).alias("first"), F.max(covers).alias("last"),
+        F.max(F.col("table_name") == _ENDED).alias("ended")).orderBy("batch")
+    return {row["batch"]: row.asDict() for row in rows.collect()}
 
 
 # ------------------------------------------------- single-step views of a batch
@@ -366,23 +406,26 @@ def store_rejects(tables: WeatherTables, batch_id: str) -> DataFrame:
     return read_table(tables.spark, schema, [f"{tables.store_path(table)}/batch={batch_id}"])
 
 
-def _plan(tables: WeatherTables) -> BatchPlan:
-    return plan_batch(tables.read("landed_response"), tables, tables.read("iso_country"))
-
-
 def new_countries(tables: WeatherTables) -> DataFrame:
     """Countries of accepted landed rows missing from ``country``, first spelling kept."""
-    return _new_countries(_accepted_rows(tables), tables.country).drop("_landed_at")
+    accepted = _accepted_rows(tables).withColumn("_pos", landing.landing_key())
+    return _absent_countries(accepted, tables.country).drop("_landed_at")
 
 
 def new_cities(tables: WeatherTables) -> DataFrame:
     """City keys of accepted landed rows missing from ``city``, with ids above the stored ones."""
-    return _plan(tables).new_cities.drop("_landed_at")
+    accepted = _accepted_rows(tables).withColumn("_pos", landing.landing_key())
+    absent = _absent_cities(_spellings(accepted), _stored_keys(tables.city))
+    return absent.select((F.col("_rank") + max_id(tables.city, "city_id")).alias("city_id"), "country_code", "name", "state")
 
 
 def new_locations(tables: WeatherTables) -> DataFrame:
     """Coordinate pairs of accepted landed rows not yet stored for their city."""
-    return _plan(tables).new_locations.drop("_landed_at")
+    readings = _accepted_rows(tables).withColumn("_pos", landing.landing_key())
+    _, resolved = _resolve(readings, tables.city, IdRanges(tables, None))
+    absent = _absent_locations(resolved, tables.city_location)
+    return absent.select((F.col("_rank") + max_id(tables.city_location, "location_id")).alias("location_id"),
+                         "city_id", "latitude", "longitude")
 
 
 def resolve_city_ids(tables: WeatherTables) -> DataFrame:
@@ -415,10 +458,9 @@ def assign_reading_ids(tables: WeatherTables) -> DataFrame:
     The ids follow landing order and do not depend on partitioning, so a rerun
     on the same inputs gives the same ids.
     """
-    accepted = materialize(_accepted_rows(tables))
-    base = max_id(tables.temperature, "temperature_id")
-    return number_rows(accepted, [F.col("_key")], base, "temperature_id").select(
-        "temperature_id", "city_pos", "fetched_at", "date", "temperature_c", "feels_temp_c")
+    numbered = in_landing_order(_accepted_rows(tables))
+    return numbered.select((F.col("_pos") + max_id(tables.temperature, "temperature_id")).alias("temperature_id"),
+                           "city_pos", "fetched_at", "date", "temperature_c", "feels_temp_c")
 
 
 def append_observation_log(tables: WeatherTables, batch_id: str | None = None) -> DataFrame:
@@ -429,9 +471,13 @@ def append_observation_log(tables: WeatherTables, batch_id: str | None = None) -
     kept; name the ``batch_id`` of an interrupted append to retry it instead.
     """
     batch_id = batch_id or f"append-{uuid.uuid4().hex[:12]}"
-    plan = _plan_for_store(tables, batch_id)
+    readings, ids = in_landing_order(_accepted_rows(tables)), IdRanges(tables, batch_id)
+    _, resolved = _resolve(readings, _stored(tables, "city", batch_id), ids)
+    rows = _log_rows(resolved, ids.take("observations", readings.count()))
+    del ids.taken["city"]  # the new cities are not stored here
+    ids.save()
     table, schema, partitions = _TARGETS["observations"]
-    out = (plan.observations.select(*[f.name for f in schema.fields])
+    out = (rows.select(*[f.name for f in schema.fields])
            .withColumns({"batch": F.lit(batch_id), "day": day_of("date")}))
     write_batch(out, tables.store_path(table), partitions, batch_id)
     return (read_table(tables.spark, schema, [tables.store_path(table)],
@@ -440,11 +486,6 @@ def append_observation_log(tables: WeatherTables, batch_id: str | None = None) -
             .where(F.col("batch") == F.lit(batch_id)).drop("day", "batch"))
 
 
-def _plan_for_store(tables: WeatherTables, batch_id: str) -> BatchPlan:
-    return plan_batch(tables.read("landed_response"), tables, tables.read("iso_country"),
-                      exclude_batch=batch_id)
-
-
 def run_hourly_ingest(spark, landing_path: str, tables: WeatherTables, batch_id: str,
                       keep_wide: bool = False) -> DataFrame:
     """Read landed responses at ``landing_path`` (explicit schema) and load them."""

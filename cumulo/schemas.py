@@ -40,6 +40,12 @@ ISO_COUNTRY = _struct(("name", _STRING), ("alpha_2", _STRING), ("numeric", _STRI
 LANDED_RESPONSE = _struct(
     ("city", _STRING), ("state", _STRING), ("country", _STRING), ("city_pos", _BIGINT),
     ("fetched_at", _TS), ("geo_json", _STRING), ("weather_json", _STRING), ("error", _STRING))
+RECORDED_GEOCODE = _struct(
+    ("geocode_id", _BIGINT), ("city", _STRING), ("state", _STRING), ("country_alpha_2", _STRING),
+    ("country_code", _SMALLINT), ("recorded_at", _TS), ("body", _STRING), ("error", _STRING))
+RECORDED_WEATHER = _struct(
+    ("weather_id", _BIGINT), ("latitude", DecimalType(10, 8)), ("longitude", DecimalType(11, 8)),
+    ("units", _STRING), ("exclude", _STRING), ("recorded_at", _TS), ("body", _STRING), ("error", _STRING))
 REJECTS = StructType(LANDED_RESPONSE.fields + [StructField("reason", _STRING, True)])
 
 # The parts of the provider payloads that are read. Other fields are ignored.
@@ -58,6 +64,8 @@ TABLES: dict[str, StructType] = {
     "observations": OBSERVATIONS,
     "tracked_city": TRACKED_CITY,
     "landed_response": LANDED_RESPONSE,
+    "recorded_geocode": RECORDED_GEOCODE,
+    "recorded_weather": RECORDED_WEATHER,
     "rejects": REJECTS,
 }
 

@@ -114,16 +114,19 @@ def fetch_current_weather(coords: DataFrame, fetch: Fetch, api_key: str, base_ur
 
 def fetch_and_land(cities: DataFrame, fetch: Fetch, api_key: str, poll_time: dt.datetime,
                    geocode_url: str, weather_url: str, concurrency: int = 8) -> DataFrame:
-    """One landed row per city-list entry for one poll.
+    """One landed row per city-list entry for one poll of the live services."""
+    geocoded = geocode_cities(cities, fetch, api_key, geocode_url, concurrency)
+    return landed_poll(cities, fetch_current_weather(geocoded, fetch, api_key, weather_url, concurrency), poll_time)
+
 
-    Valid entries are geocoded and their weather fetched; entries that fail
-    validation are landed without bodies and with the validation reason as
-    their error, so the load rejects them visibly.
+def landed_poll(cities: DataFrame, answers: DataFrame, poll_time: dt.datetime) -> DataFrame:
+    """The landed rows of one poll: the services' answers, and the entries that were not looked up.
+
+    Entries that fail validation are landed without bodies and with the validation
+    reason as their error, so the load rejects them visibly.
     """
-    geocoded = geocode_cities(cities, fetch, api_key, geocode_url, concurrency)
-    weather = fetch_current_weather(geocoded, fetch, api_key, weather_url, concurrency)
     at = F.lit(poll_time.isoformat(sep=" ")).cast("timestamp_ntz")
-    landed = weather.select("city", "state", "country", "city_pos", at.alias("fetched_at"),
+    landed = answers.select("city", "state", "country", "city_pos", at.alias("fetched_at"),
                             "geo_json", "weather_json", "error")
     invalid = cities.where(F.col("reason").isNotNull()).select(
         "city", "state", "country", "city_pos", at.alias("fetched_at"),

@@ -31,7 +31,7 @@ def start_stream_ingest(landed_stream: DataFrame, tables: WeatherTables, checkpo
     """
     def load(batch: DataFrame, epoch: int) -> None:
         batch_id = f"{run_id}-{epoch}"
-        plan = ingest.plan_batch(batch, tables, tables.read("iso_country"), exclude_batch=batch_id)
+        plan = ingest.plan_batch(batch, tables, tables.read("iso_country"), batch_id)
         ingest.publish(plan, tables, batch_id, keep_wide)
 
     writer = landed_stream.writeStream.foreachBatch(load).option("checkpointLocation", checkpoint)

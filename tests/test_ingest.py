@@ -149,9 +149,9 @@ def test_reading_ids_continue_and_ignore_partitioning(spark, sf001):
     stored_max = tables.temperature.agg(F.max("temperature_id")).first()[0]
     assert first.agg(F.min("temperature_id")).first()[0] == stored_max + 1
     landed = tables.read("landed_response").repartition(13)
-    again = ingest.plan_batch(landed, tables, tables.read("iso_country")).readings.select(
-        (F.col("_pos") + stored_max).alias("temperature_id"), "city_pos", "fetched_at", "date",
-        "temperature_c", "feels_temp_c")
+    columns = ["temperature_id", "date", "temperature_c", "feels_temp_c"]
+    first = first.select(columns)
+    again = ingest.plan_batch(landed, tables, tables.read("iso_country")).temperature.select(columns)
     assert first.exceptAll(again).count() == 0 and again.exceptAll(first).count() == 0
 
 

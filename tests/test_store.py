@@ -12,6 +12,7 @@ from cumulo import jobs, schemas
 from cumulo.functions import parse_payload
 from cumulo.plans import ingest
 from cumulo.sources import WeatherTables, provider
+from cumulo.sources.id_ranges import IdRanges
 from cumulo.sources.tables import write_batch
 
 
@@ -43,6 +44,49 @@ def test_backfill_resumes_with_another_step_and_late_hours(spark, sf0001, scratc
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
+def test_backfill_loads_rows_that_land_late_and_repeats_a_stopped_step(spark, sf0001, scratch_dir, monkeypatch):
+    landed = spark.read.parquet(f"{sf0001}/landed_response.parquet").dropDuplicates()
+    hour = F.date_trunc("hour", "fetched_at")
+    first = [r[0] for r in landed.groupBy(hour.alias("h")).count().filter("count > 2").orderBy("h").limit(2).collect()]
+    landed = landed.filter(hour.isin(first)).cache()
+    early = landed.filter((hour == first[1]) | (F.pmod(F.hash("city", "fetched_at"), F.lit(2)) == 0)).cache()
+    assert 0 < early.count() < landed.count()
+    counts, write = {}, ingest.write_batch
+
+    def stop_at_rejects(df, path, partitions, batch_id):
+        if path.endswith("/rejects"):
+            raise RuntimeError("stopped")
+        write(df, path, partitions, batch_id)
+
+    for store, parts in {"whole": [landed], "late": [early, landed, landed], "stopped": [None, landed]}.items():
+        tables = WeatherTables.from_folder(spark, sf0001, store=f"{scratch_dir}/{store}")
+        for rows in parts:
+            if rows is None:
+                monkeypatch.setattr(ingest, "write_batch", stop_at_rejects)
+                with pytest.raises(RuntimeError):
+                    ingest.ordered_backfill(early, tables, tables.read("iso_country"), "run")
+                monkeypatch.setattr(ingest, "write_batch", write)
+            else:
+                found = ingest.ordered_backfill(rows, tables, tables.read("iso_country"), "run")
+        facts = tables.read("temperature", with_batch=True).filter("batch is not null")
+        assert facts.count() == facts.select("temperature_id").distinct().count()
+        # A new city or place belongs to the hour that was loaded first.
+        totals = found.groupBy("table_name").agg(F.sum("rows_added")).orderBy("table_name")
+        counts[store] = list(map(tuple, totals.collect())), sorted(
+            map(tuple, facts.select("date", "temperature_c", "feels_temp_c").collect()), key=str), tables.city.count()
+    assert counts["whole"] == counts["late"] == counts["stopped"]
+
+
+def test_ids_are_taken_before_rows_are_written(spark, sf0001, scratch_dir):
+    tables = WeatherTables.from_folder(spark, sf0001, store=scratch_dir)
+    largest = tables.temperature.agg(F.max("temperature_id")).first()[0]
+    stopped = IdRanges(tables, "a")
+    assert stopped.take("temperature", 5) == largest
+    stopped.save()
+    assert IdRanges(tables, "b").take("temperature", 5) == largest + 5
+    assert IdRanges(tables, "a").take("temperature", 3) == largest
+
+
 def test_a_retry_with_fewer_days_leaves_no_stale_rows(spark, scratch_dir):
     rows = spark.range(10).withColumn("day", F.date_add(F.lit("2024-03-01").cast("date"), (F.col("id") % 2).cast("int")))
     write_batch(rows, f"{scratch_dir}/t", ["day", "batch"], "b")

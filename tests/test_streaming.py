@@ -77,7 +77,7 @@ def test_stream_ingest_equals_batch_ingest(spark, sf0001, tmp_path):
 def test_retry_after_partial_publish(spark, sf0001, tmp_path):
     tables = WeatherTables.from_folder(spark, sf0001, store=str(tmp_path / "store"))
     landed, iso = tables.read("landed_response"), tables.read("iso_country")
-    plan = ingest.plan_batch(landed, tables, iso, exclude_batch="b1")
+    plan = ingest.plan_batch(landed, tables, iso, "b1")
     # Stop after the city rows were written, before anything else.
     city = plan.new_cities.select(*[f.name for f in schemas.CITY.fields]).withColumn("batch", F.lit("b1"))
     write_batch(city, tables.store_path("city"), ["batch"], "b1")
