@@ -35,6 +35,10 @@ def max_length(col: str, limit: int) -> tuple[str, str, Column]:
     return col, "too_long", F.length(col) > limit
 
 
+def min_length(col: str, limit: int) -> tuple[str, str, Column]:
+    return col, "too_short", F.length(col) < limit
+
+
 def repeated_keys(df: DataFrame, table: str, key_name: str, row_id: str,
                   keys: Sequence[str]) -> DataFrame:
     """Rows whose key value (no NULL component) is held by at least two rows."""

@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from cumulo import schemas
-from cumulo.functions import day_of, fold_text, hour_of
+from cumulo.functions import day_of, fold_text, hour_of, parse_payload
 from cumulo.operators import landing
 from cumulo.operators.joins import bounded_lookup
 from cumulo.operators.sequence import materialize, max_id, number_rows
@@ -115,7 +115,7 @@ def _unseen(landed: DataFrame, tables: WeatherTables, exclude_batch: str | None)
     seen = read_table(tables.spark, schemas.LANDED_RESPONSE, [tables.store_path(ARCHIVE)], extra)
     seen = seen.where(F.col("fetch_day").between(F.lit(bounds["lo"].date().isoformat()).cast("date"),
                                                  F.lit(bounds["hi"].date().isoformat()).cast("date")))
-    if exclude_batch is not None:
+    if exclude_batch is not None and not tables.sealed(exclude_batch):
         seen = seen.where(F.col("batch") != F.lit(exclude_batch))
     seen = seen.select(*landing.LANDED_COLUMNS)
     return landed.join(seen, _null_safe(landed, seen, landing.LANDED_COLUMNS), "left_anti")
@@ -127,9 +127,9 @@ _READING_COLUMNS = ["city", "state", "country", "fetched_at", "country_code", "c
                     "temperature_c", "feels_temp_c"]
 
 
-def in_landing_order(accepted: DataFrame) -> DataFrame:
+def in_landing_order(accepted: DataFrame, *more: str) -> DataFrame:
     """Accepted rows with their place (``_pos``, from 1) in the landing order, without raw bodies."""
-    return number_rows(accepted, landing.landing_order(), 0, "_pos", _READING_COLUMNS + ["city_pos"])
+    return number_rows(accepted, landing.landing_order(), 0, "_pos", [*_READING_COLUMNS, "city_pos", *more])
 
 
 def _accepted_rows(tables: WeatherTables) -> DataFrame:
@@ -486,6 +486,22 @@ def append_observation_log(tables: WeatherTables, batch_id: str | None = None) -
             .where(F.col("batch") == F.lit(batch_id)).drop("day", "batch"))
 
 
+def backfill_extra_climate(tables: WeatherTables, batch_id: str = "backfill") -> DataFrame:
+    """Store what accepted responses say beyond the weather tables; return the rows stored.
+
+    Pressure, dew point, UV index, visibility and gusts as they were sent, NULL where
+    missing or no number, with the city and the times of the reading. Replaces what an
+    earlier run with the same ``batch_id`` stored.
+    """
+    current = parse_payload("weather_json", schemas.EXTRA_PAYLOAD).getField("current")
+    measures = [f.name for f in schemas.EXTRA_CLIMATE.fields if f.name not in ("city_id", "fetched_at", "date")]
+    accepted = _accepted_rows(tables).withColumn("_more", current).withColumns({m: F.col("_more").getField(m) for m in measures})
+    _, resolved = _resolve(in_landing_order(accepted, *measures), tables.city, IdRanges(tables, None))
+    path = tables.store_path("extra_climate")
+    write_batch(resolved.select(*schemas.EXTRA_CLIMATE.names, day_of("date").alias("day")), path, ["day", "batch"], batch_id)
+    return read_table(tables.spark, schemas.EXTRA_CLIMATE, [f"{path}/batch={batch_id}"])
+
+
 def run_hourly_ingest(spark, landing_path: str, tables: WeatherTables, batch_id: str,
                       keep_wide: bool = False) -> DataFrame:
     """Read landed responses at ``landing_path`` (explicit schema) and load them."""

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cumulo.functions import fold_text
 from cumulo.operators.joins import orphans
-from cumulo.operators.quality import late_arrivals, max_length, not_null, repeated_keys, rule_violations
+from cumulo.operators.quality import late_arrivals, max_length, min_length, not_null, repeated_keys, rule_violations
 from cumulo.sources import WeatherTables
 
 
@@ -27,14 +27,14 @@ def _union(frames):
 def invalid_rows(tables: WeatherTables) -> DataFrame:
     """Rows breaking the declared NOT NULL and length rules of the five tables.
 
-    Lengths count characters. ``country_alpha_2`` is a two-character code: a
-    longer value is 'too_long' (a shorter one would be padded by a CHAR(2)
-    column, so it is not reported).
+    Lengths count characters. ``country_alpha_2`` is a two-character code, so a
+    longer value is 'too_long' and a shorter one 'too_short'.
     """
     return _union([
         rule_violations(tables.country, "country", F.col("country_code"), [
             not_null("country_code"), not_null("country"), not_null("country_alpha_2"),
-            max_length("country", 255), max_length("country_alpha_2", 2)]),
+            max_length("country", 255), max_length("country_alpha_2", 2),
+            min_length("country_alpha_2", 2)]),
         rule_violations(tables.city, "city", F.col("city_id"), [
             not_null("city_id"), not_null("country_code"), not_null("name"),
             max_length("name", 255), max_length("state", 255)]),
@@ -56,7 +56,8 @@ FROM (SELECT country_code, unnest([
         CASE WHEN country IS NULL THEN {'c': 'country', 'r': 'not_null'} END,
         CASE WHEN country_alpha_2 IS NULL THEN {'c': 'country_alpha_2', 'r': 'not_null'} END,
         CASE WHEN length(country) > 255 THEN {'c': 'country', 'r': 'too_long'} END,
-        CASE WHEN length(country_alpha_2) > 2 THEN {'c': 'country_alpha_2', 'r': 'too_long'} END
+        CASE WHEN length(country_alpha_2) > 2 THEN {'c': 'country_alpha_2', 'r': 'too_long'} END,
+        CASE WHEN length(country_alpha_2) < 2 THEN {'c': 'country_alpha_2', 'r': 'too_short'} END
       ], recursive := true) FROM country) WHERE c IS NOT NULL
 UNION ALL
 SELECT 'city', city_id, c, r

@@ -219,3 +219,26 @@ def approx_city_temperature_median(tables: WeatherTables, accuracy: int = 10000)
     facts = tables.temperature.where(F.col("temperature_c").isNotNull())
     return facts.groupBy("city_id").agg(
         F.percentile_approx("temperature_c", 0.5, accuracy).alias("median_temperature_c"))
+
+
+def city_wind_rose(tables: WeatherTables) -> DataFrame:
+    """Readings and wind speed per city and compass direction, over all history.
+
+    ``sector`` is the nearest of 16 directions, clockwise from 0 for north. Only readings
+    with both a direction and a speed count.
+    """
+    sector = F.floor((F.pmod(F.col("wind_deg").cast("int"), F.lit(360)) + 11.25) / 22.5).cast("int") % 16
+    found = (tables.climate_condition.where(F.col("wind_deg").isNotNull() & F.col("wind_speed").isNotNull())
+             .groupBy("city_id", sector.alias("sector"))
+             .agg(F.count(F.lit(1)).alias("readings"), F.avg(F.col("wind_speed").cast("double")).alias("avg_wind_speed"),
+                  F.max("wind_speed").alias("max_wind_speed")))
+    share = F.col("readings") / F.sum("readings").over(Window.partitionBy("city_id"))
+    return found.select("city_id", "sector", "readings", share.alias("share"), "avg_wind_speed", "max_wind_speed")
+
+
+CITY_WIND_ROSE_SQL = """
+SELECT city_id, CAST(floor((((wind_deg % 360) + 360) % 360 + 11.25) / 22.5) AS INT) % 16 AS sector, count(*) AS readings,
+       count(*) / sum(count(*)) OVER (PARTITION BY city_id) AS share, avg(CAST(wind_speed AS DOUBLE)) AS avg_wind_speed,
+       max(wind_speed) AS max_wind_speed
+FROM climate_condition WHERE wind_deg IS NOT NULL AND wind_speed IS NOT NULL GROUP BY 1, 2
+"""

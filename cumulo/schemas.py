@@ -53,6 +53,11 @@ GEOCODE_PAYLOAD = "array<struct<lat: double, lon: double>>"
 WEATHER_PAYLOAD = (
     "struct<current: struct<dt: double, temp: double, feels_like: double, humidity: double, "
     "clouds: double, wind_speed: double, wind_deg: double, weather: array<struct<main: string>>>>")
+# What responses say beyond the weather tables.
+EXTRA_CLIMATE = _struct(("city_id", _BIGINT), ("fetched_at", _TS), ("date", _TS), ("pressure", _DOUBLE),
+                        ("dew_point", _DOUBLE), ("uvi", _DOUBLE), ("visibility", _DOUBLE), ("wind_gust", _DOUBLE))
+EXTRA_PAYLOAD = ("struct<current: struct<pressure: double, dew_point: double, uvi: double, visibility: double, "
+                 "wind_gust: double>>")
 
 TABLES: dict[str, StructType] = {
     "iso_country": ISO_COUNTRY,

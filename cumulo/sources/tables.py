@@ -6,6 +6,10 @@ folder ``<store>/<table>`` that the ingest appends to. Appended folders are
 partitioned by ``day`` (fact tables) and by ``batch``, the ingest batch that
 wrote them, so a period filter prunes whole folders and a retried batch can
 overwrite exactly its own files.
+
+Jobs that correct or compact stored rows write new folders and then switch to them
+in one step (:meth:`WeatherTables.replace`). A reader sees all tables as they were
+before, or all as they are after it; files it is still reading stay.
 """
 
 from __future__ import annotations
@@ -15,7 +19,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType, StringType, DateType
+from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
 from cumulo import schemas
 
@@ -28,22 +32,31 @@ def _missing_path(error: AnalysisException) -> bool:
     return "PATH_NOT_FOUND" in (error.getCondition() or "") or "Path does not exist" in str(error)
 
 
+FILE_FIELD = StructField("file", StringType(), True)
+# Which folder holds a table since it was last replaced, and the batches loaded until then.
+_VERSIONS = StructType([StructField("table_name", StringType(), True), StructField("version", LongType(), True),
+                        StructField("folder", StringType(), True)])
+_SEALED = StructType([StructField("loaded", StringType(), True)])
+
+
 def read_table(spark: SparkSession, schema: StructType, paths: Sequence[str],
-               extra: Sequence[StructField] = ()) -> DataFrame:
+               extra: Sequence[StructField] = (), with_file: bool = False) -> DataFrame:
     """Read Parquet ``paths`` with ``schema`` (plus partition fields ``extra``).
 
     Missing locations are skipped; with none present the result is empty.
+    ``with_file`` adds ``file``, the data file that holds the row.
     """
     full = StructType(list(schema.fields) + list(extra))
     frames = []
     for path in paths:
         try:
-            frames.append(spark.read.schema(full).parquet(path))
+            frame = spark.read.schema(full).parquet(path)
+            frames.append(frame.select("*", F.col("_metadata.file_path").alias("file")) if with_file else frame)
         except AnalysisException as error:
             if not _missing_path(error):
                 raise
     if not frames:
-        return spark.createDataFrame([], full)
+        return spark.createDataFrame([], StructType(full.fields + [FILE_FIELD]) if with_file else full)
     out = frames[0]
     for frame in frames[1:]:
         out = out.unionByName(frame)
@@ -72,29 +85,68 @@ class WeatherTables:
     def with_store(self, store: str) -> "WeatherTables":
         return WeatherTables(self.spark, self.locations, store)
 
+    def _folder(self, name: str) -> str | None:
+        """The store folder that replaced a table, if any did."""
+        if not self.store or name not in schemas.TABLES:
+            return None
+        rows = read_table(self.spark, _VERSIONS, [f"{self.store}/versions"]).where(F.col("table_name") == name)
+        last = rows.orderBy(F.desc("version")).first()
+        return last["folder"] if last else None
+
     def store_path(self, name: str) -> str:
+        """The folder that new rows of a table are appended to."""
         if not self.store:
             raise ValueError("these tables have no store folder to write to")
-        return f"{self.store}/{name}"
+        return f"{self.store}/{self._folder(name) or name}"
+
+    def replace(self, contents: Mapping[str, DataFrame], change_id: str) -> None:
+        """Replace whole tables, all in one step.
 
-    def read(self, name: str, with_batch: bool = False) -> DataFrame:
+        ``contents`` has the new rows of each table, fact tables with ``day``; they keep the
+        partitioning that they come with. The tables of other locations are only read from
+        the store after that. A stopped change can be repeated, and has no effect until
+        its last step. Loads must not run at the same time, and stopped loads must be
+        repeated before: a batch that was loaded before the change adds nothing when it is
+        run again.
+        """
+        versions, rows = f"{self.store}/versions", []
+        last = read_table(self.spark, _VERSIONS, [versions]).agg(F.max("version")).first()[0] or 0
+        for name, df in contents.items():
+            folder = f"{name}.{change_id}"
+            path = f"{self.store}/{folder}/batch={change_id}"
+            df.drop("batch").write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(
+                *(["day"] if name in schemas.FACT_TABLES else [])).parquet(path)
+            rows.append((name, last + 1, folder))
+        loaded = read_table(self.spark, StructType([]), [f"{self.store}/landed"], [BATCH_FIELD])
+        write_batch(loaded.select(F.col("batch").alias("loaded")).distinct(), f"{self.store}/sealed", ["batch"], change_id)
+        write_batch(self.spark.createDataFrame(rows, _VERSIONS).coalesce(1), versions, ["batch"], change_id)
+
+    def sealed(self, batch_id: str) -> bool:
+        """Whether a batch was loaded before tables were replaced, so that its rows have no folder of their own."""
+        rows = read_table(self.spark, _SEALED, [f"{self.store}/sealed"])
+        return not rows.where(F.col("loaded") == batch_id).isEmpty()
+
+    def read(self, name: str, with_batch: bool = False, with_file: bool = False) -> DataFrame:
         """Read one table with its explicit schema.
 
         Fact tables also carry ``day``, the calendar day of ``date``: a partition
         column in the store, derived for other locations. ``with_batch`` keeps
-        the ``batch`` column (NULL for rows not written by the ingest).
+        the ``batch`` column (NULL for rows not written by the ingest), ``with_file``
+        adds the data file of each row.
         """
         schema = schemas.TABLES[name]
         is_fact = name in schemas.FACT_TABLES
         parts = []
-        base = read_table(self.spark, schema, self.locations.get(name, []))
-        if is_fact:
-            base = base.withColumn("day", F.to_date("date"))
-        parts.append(base.withColumn("batch", F.lit(None).cast("string")))
+        folder = self._folder(name)
+        if not folder:
+            base = read_table(self.spark, schema, self.locations.get(name, []), with_file=with_file)
+            if is_fact:
+                base = base.withColumn("day", F.to_date("date"))
+            parts.append(base.withColumn("batch", F.lit(None).cast("string")))
         if self.store:
             extra = [DAY_FIELD, BATCH_FIELD] if is_fact else [BATCH_FIELD]
-            stored = read_table(self.spark, schema, [self.store_path(name)], extra)
-            parts.append(stored.select(*parts[0].columns))
+            stored = read_table(self.spark, schema, [f"{self.store}/{folder or name}"], extra, with_file)
+            parts.append(stored.select(*parts[0].columns) if parts else stored)
         out = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
         return out if with_batch else out.drop("batch")
 
