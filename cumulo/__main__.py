@@ -1,4 +1,4 @@
-"""Command line: ``python -m cumulo <query> <folder> [--rows N]``.
+"""Command line: ``python -m cumulo <query> <folder> [<start> <end>] [--rows N]``.
 
 Runs one job from :mod:`cumulo.jobs` and prints its first rows.
 """
@@ -18,11 +18,12 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="cumulo", description="Run one weather query.")
     parser.add_argument("query", choices=names)
     parser.add_argument("folder", help="folder holding <table>.parquet files")
+    parser.add_argument("period", nargs="*", help="start and end, or first and last day, of queries about a period")
     parser.add_argument("--rows", type=int, default=20)
     parser.add_argument("--master", default=None)
     args = parser.parse_args(argv)
     spark = build_session(master=args.master)
-    getattr(jobs, args.query)(spark, args.folder).show(args.rows, truncate=False)
+    getattr(jobs, args.query)(spark, args.folder, *args.period).show(args.rows, truncate=False)
 
 
 if __name__ == "__main__":

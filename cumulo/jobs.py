@@ -1,24 +1,26 @@
 """Runnable entry points: one function per query, taking (spark, folder).
 
-``folder`` holds the tables as ``<folder>/<name>.parquet``. Period queries use
-the default reporting period; jobs that write (ingest, streams, sinks) put
+``folder`` holds the tables as ``<folder>/<name>.parquet``. Period queries take the
+start and end of the period, or the first and last day, after that; left out, they
+use the default period. Jobs that write (ingest, streams, sinks) put
 their output in a fresh folder under the session's ``spark.checkpoint.dir``
 and return what they wrote, read back.
 
-Run one from the command line with ``python -m cumulo <query> <folder>``.
+Run one from the command line with ``python -m cumulo <query> <folder> [<start> <end>]``.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cumulo.plans import forecast, ingest, integrity, questions, reports, series, sql_access
+from cumulo.plans import (forecast, ingest, integrity, polling, questions, reports, series, spells, sql_access,
+                          upkeep)
 from cumulo.operators.period import DEFAULT_END, DEFAULT_START
 from cumulo.session import new_work_dir
 from cumulo.streaming import ingest as stream_ingest
 from cumulo.streaming import running
 from cumulo.streaming.sources import table_files
-from cumulo.sources import WeatherTables
+from cumulo.sources import WeatherTables, recordings
 
 
 def _tables(spark: SparkSession, folder: str) -> WeatherTables:
@@ -26,96 +28,96 @@ def _tables(spark: SparkSession, folder: str) -> WeatherTables:
 
 
 # -------------------------------------------------------- period questions
-def distinct_conditions(spark: SparkSession, folder: str) -> DataFrame:
-    return questions.distinct_conditions(_tables(spark, folder))
+def distinct_conditions(spark: SparkSession, folder: str, *period) -> DataFrame:
+    return questions.distinct_conditions(_tables(spark, folder), *period)
 
 
-def distinct_conditions_with_null(spark: SparkSession, folder: str) -> DataFrame:
-    return questions.distinct_conditions_with_null(_tables(spark, folder))
+def distinct_conditions_with_null(spark: SparkSession, folder: str, *period) -> DataFrame:
+    return questions.distinct_conditions_with_null(_tables(spark, folder), *period)
 
 
-def city_conditions_distinct(spark: SparkSession, folder: str) -> DataFrame:
-    return questions.city_conditions_distinct(_tables(spark, folder))
+def city_conditions_distinct(spark: SparkSession, folder: str, *period) -> DataFrame:
+    return questions.city_conditions_distinct(_tables(spark, folder), *period)
 
 
-def condition_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return questions.condition_counts(_tables(spark, folder))
+def condition_counts(spark: SparkSession, folder: str, *period) -> DataFrame:
+    return questions.condition_counts(_tables(spark, folder), *period)
 
 
-def condition_rank_alphabetical(spark: SparkSession, folder: str) -> DataFrame:
-    return questions.condition_rank_alphabetical(_tables(spark, folder))
+def condition_rank_alphabetical(spark: SparkSession, folder: str, *period) -> DataFrame:
+    return questions.condition_rank_alphabetical(_tables(spark, folder), *period)
 
 
-def condition_rank_by_frequency(spark: SparkSession, folder: str) -> DataFrame:
-    return questions.condition_rank_by_frequency(_tables(spark, folder))
+def condition_rank_by_frequency(spark: SparkSession, folder: str, *period) -> DataFrame:
+    return questions.condition_rank_by_frequency(_tables(spark, folder), *period)
 
 
-def avg_temperature_ranked(spark: SparkSession, folder: str) -> DataFrame:
-    return questions.avg_temperature_ranked(_tables(spark, folder))
+def avg_temperature_ranked(spark: SparkSession, folder: str, *period) -> DataFrame:
+    return questions.avg_temperature_ranked(_tables(spark, folder), *period)
 
 
-def avg_temperature_by_city(spark: SparkSession, folder: str) -> DataFrame:
-    return questions.avg_temperature_by_city(_tables(spark, folder))
+def avg_temperature_by_city(spark: SparkSession, folder: str, *period) -> DataFrame:
+    return questions.avg_temperature_by_city(_tables(spark, folder), *period)
 
 
-def city_max_abs_temperature(spark: SparkSession, folder: str) -> DataFrame:
-    return questions.city_max_abs_temperature(_tables(spark, folder))
+def city_max_abs_temperature(spark: SparkSession, folder: str, *period) -> DataFrame:
+    return questions.city_max_abs_temperature(_tables(spark, folder), *period)
 
 
-def top_abs_temperature(spark: SparkSession, folder: str) -> DataFrame:
-    return questions.top_abs_temperature(_tables(spark, folder))
+def top_abs_temperature(spark: SparkSession, folder: str, *period) -> DataFrame:
+    return questions.top_abs_temperature(_tables(spark, folder), *period)
 
 
-def top_abs_temperature_city(spark: SparkSession, folder: str) -> DataFrame:
-    return questions.top_abs_temperature_city(_tables(spark, folder))
+def top_abs_temperature_city(spark: SparkSession, folder: str, *period) -> DataFrame:
+    return questions.top_abs_temperature_city(_tables(spark, folder), *period)
 
 
-def daily_temperature_stddev_pop(spark: SparkSession, folder: str) -> DataFrame:
-    return questions.daily_temperature_stddev_pop(_tables(spark, folder))
+def daily_temperature_stddev_pop(spark: SparkSession, folder: str, *period) -> DataFrame:
+    return questions.daily_temperature_stddev_pop(_tables(spark, folder), *period)
 
 
-def daily_temperature_stddev_samp(spark: SparkSession, folder: str) -> DataFrame:
-    return questions.daily_temperature_stddev_samp(_tables(spark, folder))
+def daily_temperature_stddev_samp(spark: SparkSession, folder: str, *period) -> DataFrame:
+    return questions.daily_temperature_stddev_samp(_tables(spark, folder), *period)
 
 
-def top_daily_variation(spark: SparkSession, folder: str) -> DataFrame:
-    return questions.top_daily_variation(_tables(spark, folder))
+def top_daily_variation(spark: SparkSession, folder: str, *period) -> DataFrame:
+    return questions.top_daily_variation(_tables(spark, folder), *period)
 
 
-def top_daily_variation_numeric(spark: SparkSession, folder: str) -> DataFrame:
-    return questions.top_daily_variation_numeric(_tables(spark, folder))
+def top_daily_variation_numeric(spark: SparkSession, folder: str, *period) -> DataFrame:
+    return questions.top_daily_variation_numeric(_tables(spark, folder), *period)
 
 
-def top_daily_variation_city(spark: SparkSession, folder: str) -> DataFrame:
-    return questions.top_daily_variation_city(_tables(spark, folder))
+def top_daily_variation_city(spark: SparkSession, folder: str, *period) -> DataFrame:
+    return questions.top_daily_variation_city(_tables(spark, folder), *period)
 
 
-def city_max_wind(spark: SparkSession, folder: str) -> DataFrame:
-    return questions.city_max_wind(_tables(spark, folder))
+def city_max_wind(spark: SparkSession, folder: str, *period) -> DataFrame:
+    return questions.city_max_wind(_tables(spark, folder), *period)
 
 
-def top_wind(spark: SparkSession, folder: str) -> DataFrame:
-    return questions.top_wind(_tables(spark, folder))
+def top_wind(spark: SparkSession, folder: str, *period) -> DataFrame:
+    return questions.top_wind(_tables(spark, folder), *period)
 
 
-def top_wind_city(spark: SparkSession, folder: str) -> DataFrame:
-    return questions.top_wind_city(_tables(spark, folder))
+def top_wind_city(spark: SparkSession, folder: str, *period) -> DataFrame:
+    return questions.top_wind_city(_tables(spark, folder), *period)
 
 
-def cities_by_first_appearance(spark: SparkSession, folder: str) -> DataFrame:
-    return questions.cities_by_first_appearance(_tables(spark, folder))
+def cities_by_first_appearance(spark: SparkSession, folder: str, *period) -> DataFrame:
+    return questions.cities_by_first_appearance(_tables(spark, folder), *period)
 
 
 def scan_observation_log(spark: SparkSession, folder: str) -> DataFrame:
     return questions.scan_observation_log(_tables(spark, folder))
 
 
-def period_report_sql(spark: SparkSession, folder: str) -> DataFrame:
-    return questions.period_report_sql(_tables(spark, folder))
+def period_report_sql(spark: SparkSession, folder: str, *period) -> DataFrame:
+    return questions.period_report_sql(_tables(spark, folder), *period)
 
 
-def period_report_log(spark: SparkSession, folder: str) -> DataFrame:
-    return questions.period_report_log(_tables(spark, folder))
+def period_report_log(spark: SparkSession, folder: str, *period) -> DataFrame:
+    return questions.period_report_log(_tables(spark, folder), *period)
 
 
 # -------------------------------------------------------- dashboard series
@@ -127,20 +129,20 @@ def available_period(spark: SparkSession, folder: str) -> DataFrame:
     return series.available_period(_tables(spark, folder))
 
 
-def avg_temperature_for_days(spark: SparkSession, folder: str) -> DataFrame:
-    return series.avg_temperature_for_days(_tables(spark, folder))
+def avg_temperature_for_days(spark: SparkSession, folder: str, *period) -> DataFrame:
+    return series.avg_temperature_for_days(_tables(spark, folder), *period)
 
 
-def wind_history(spark: SparkSession, folder: str) -> DataFrame:
-    return series.wind_history(_tables(spark, folder))
+def wind_history(spark: SparkSession, folder: str, *period) -> DataFrame:
+    return series.wind_history(_tables(spark, folder), *period)
 
 
-def wind_history_clipped(spark: SparkSession, folder: str) -> DataFrame:
-    return series.wind_history_clipped(_tables(spark, folder))
+def wind_history_clipped(spark: SparkSession, folder: str, *period) -> DataFrame:
+    return series.wind_history_clipped(_tables(spark, folder), *period)
 
 
-def dashboard_pages(spark: SparkSession, folder: str) -> DataFrame:
-    return series.dashboard_pages(_tables(spark, folder))
+def dashboard_pages(spark: SparkSession, folder: str, *period) -> DataFrame:
+    return series.dashboard_pages(_tables(spark, folder), *period)
 
 
 # ------------------------------------------------------------- integrity
@@ -185,24 +187,24 @@ def monthly_country_temperature(spark: SparkSession, folder: str) -> DataFrame:
     return reports.monthly_country_temperature(_tables(spark, folder))
 
 
-def condition_share_by_country(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.condition_share_by_country(_tables(spark, folder))
+def condition_share_by_country(spark: SparkSession, folder: str, *period) -> DataFrame:
+    return reports.condition_share_by_country(_tables(spark, folder), *period)
 
 
-def feels_like_gap_by_city(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.feels_like_gap_by_city(_tables(spark, folder))
+def feels_like_gap_by_city(spark: SparkSession, folder: str, *period) -> DataFrame:
+    return reports.feels_like_gap_by_city(_tables(spark, folder), *period)
 
 
-def city_poll_coverage(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.city_poll_coverage(_tables(spark, folder))
+def city_poll_coverage(spark: SparkSession, folder: str, *period) -> DataFrame:
+    return reports.city_poll_coverage(_tables(spark, folder), *period)
 
 
-def daily_top_wind(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.daily_top_wind(_tables(spark, folder))
+def daily_top_wind(spark: SparkSession, folder: str, *period) -> DataFrame:
+    return reports.daily_top_wind(_tables(spark, folder), *period)
 
 
-def daily_top_abs_temperature(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.daily_top_abs_temperature(_tables(spark, folder))
+def daily_top_abs_temperature(spark: SparkSession, folder: str, *period) -> DataFrame:
+    return reports.daily_top_abs_temperature(_tables(spark, folder), *period)
 
 
 def approx_reporting_cities_per_day(spark: SparkSession, folder: str) -> DataFrame:
@@ -213,6 +215,14 @@ def approx_city_temperature_median(spark: SparkSession, folder: str) -> DataFram
     return reports.approx_city_temperature_median(_tables(spark, folder))
 
 
+def city_wind_rose(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.city_wind_rose(_tables(spark, folder))
+
+
+def weather_spells(spark: SparkSession, folder: str) -> DataFrame:
+    return spells.weather_spells(_tables(spark, folder))
+
+
 # ---------------------------------------------------------------- ingest
 def _store_tables(spark: SparkSession, folder: str, label: str) -> WeatherTables:
     """The tables of ``folder`` plus a fresh store folder for what the job writes."""
@@ -269,6 +279,40 @@ def ordered_backfill_ingest(spark: SparkSession, folder: str) -> DataFrame:
                                    "backfill")
 
 
+def backfill_extra_climate(spark: SparkSession, folder: str) -> DataFrame:
+    return ingest.backfill_extra_climate(_store_tables(spark, folder, "extra"))
+
+
+# --------------------------------------------------------------- polling
+def geocode_cities(spark: SparkSession, folder: str) -> DataFrame:
+    tables = _tables(spark, folder)
+    return recordings.geocode_cities(polling.tracked_cities(tables), tables.read("recorded_geocode"))
+
+
+def fetch_current_weather(spark: SparkSession, folder: str) -> DataFrame:
+    tables = _tables(spark, folder)
+    return recordings.fetch_current_weather(tables.city_location, tables.read("recorded_weather"))
+
+
+def fetch_and_land_weather(spark: SparkSession, folder: str) -> DataFrame:
+    tables = _store_tables(spark, folder, "landing")
+    return polling.land_poll(tables, lambda: polling.recorded_poll(tables, polling.last_recorded(tables)), "poll")
+
+
+def poll_and_load_weather(spark: SparkSession, folder: str) -> DataFrame:
+    tables = _store_tables(spark, folder, "poll")
+    return polling.poll_and_load(tables, lambda: polling.recorded_poll(tables, polling.last_recorded(tables)), "poll")
+
+
+# ---------------------------------------------------------------- upkeep
+def merge_duplicate_cities(spark: SparkSession, folder: str) -> DataFrame:
+    return upkeep.merge_duplicate_cities(_store_tables(spark, folder, "merge"))
+
+
+def restore_facts_from_log(spark: SparkSession, folder: str) -> DataFrame:
+    return upkeep.restore_facts_from_log(_store_tables(spark, folder, "restore"))
+
+
 def ensure_weather_tables(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.ensure_weather_tables(_store_tables(spark, folder, "tables"))
 
@@ -313,6 +357,10 @@ def temperature_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return forecast.temperature_forecast(_tables(spark, folder))
 
 
+def temperature_forecast_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    return forecast.temperature_forecast_backtest(_tables(spark, folder))
+
+
 def condition_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return forecast.condition_forecast(_tables(spark, folder))
 

@@ -13,13 +13,21 @@ Both models are fitted with grouped aggregates and equi-joins on
   likely successor of the city's last condition, falling back to the
   all-city chain where a city has no transitions from that condition.
 
+* **Temperature, weeks ahead**: a curve over the year and one over the day for each
+  city, fitted by least squares. Its sums come from one grouped aggregate, so only
+  solving the equations, one small system for each city, runs in Python.
+
 ``evaluate_*`` train on readings before a cutoff and score the forecasts on
 the readings after it, next to a simple baseline.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import math
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cumulo.functions import hour_of
@@ -157,3 +165,57 @@ def evaluate_condition_forecast(tables: WeatherTables, cutoff) -> DataFrame:
         F.count(F.lit(1)).alias("scored_hours"),
         F.avg((F.col("next_condition") == F.col("actual")).cast("double")).alias("model_accuracy"),
         F.avg((F.col("condition") == F.col("actual")).cast("double")).alias("persistence_accuracy"))
+
+
+TEST_DAYS = 14
+# Pulls the curves of cities with few readings towards their mean.
+CURVE_PENALTY = 2.0
+
+
+def _curves(date: str) -> list[Column]:
+    """A constant, the yearly wave and the daily wave at a time."""
+    year = 2 * math.pi * F.dayofyear(date) / 365.25
+    day = 2 * math.pi * (F.hour(date) + F.minute(date) / 60) / 24
+    return [F.lit(1.0), F.cos(year), F.sin(year), F.cos(day), F.sin(day)]
+
+
+def _solver(size: int):
+    def solve(products: pd.Series, targets: pd.Series) -> pd.Series:
+        left = np.stack(products.to_numpy()).reshape(-1, size, size) + np.diag([0.0] + [CURVE_PENALTY] * (size - 1))
+        found = np.linalg.solve(left, np.stack(targets.to_numpy())[..., None])[..., 0]
+        return pd.Series(list(found))
+
+    return F.pandas_udf(solve, "array<double>")
+
+
+def fit_seasonal_model(readings: DataFrame) -> DataFrame:
+    """The curves of each city with readings: ``city_id`` and ``curve``, a factor for each part."""
+    parts, value = _curves("date"), F.col("temperature_c").cast("double")
+    sums = readings.where("temperature_c is not null").groupBy("city_id").agg(
+        F.array(*(F.sum(a * b) for a in parts for b in parts)).alias("products"),
+        F.array(*(F.sum(a * value) for a in parts)).alias("targets"))
+    return sums.select("city_id", _solver(len(parts))("products", "targets").alias("curve"))
+
+
+def temperature_forecast_backtest(tables: WeatherTables, days: int = TEST_DAYS) -> DataFrame:
+    """How far a seasonal forecast misses the last ``days`` days, per city.
+
+    The model knows only readings from before. ``baseline_mae`` is the mean error of
+    repeating the city's last temperature, ``model_mae`` that of the forecast. Cities
+    without earlier temperatures are left out.
+    """
+    facts = tables.temperature.where("date is not null and city_id is not null")
+    last_day = facts.agg(F.max("date")).first()[0]
+    if last_day is None:
+        return tables.spark.createDataFrame([], "city_id long, readings long, baseline_mae double, model_mae double")
+    start = F.date_sub(F.lit(last_day.date().isoformat()).cast("date"), days - 1).cast("timestamp_ntz")
+    known = facts.where("temperature_c is not null")
+    earlier = known.where(F.col("date") < start)
+    last = earlier.groupBy("city_id").agg(
+        F.max_by("temperature_c", F.struct("date", "temperature_id")).cast("double").alias("last"))
+    tested = known.where(F.col("date") >= start).join(last.join(fit_seasonal_model(earlier), "city_id"), "city_id")
+    forecast = sum((F.col("curve")[i] * part for i, part in enumerate(_curves("date"))), F.lit(0.0))
+    actual = F.col("temperature_c").cast("double")
+    return tested.groupBy("city_id").agg(
+        F.count(F.lit(1)).alias("readings"), F.avg(F.abs(actual - F.col("last"))).alias("baseline_mae"),
+        F.avg(F.abs(actual - forecast)).alias("model_mae"))

@@ -36,7 +36,7 @@ from cumulo.operators.joins import bounded_lookup
 from cumulo.operators.sequence import materialize, max_id, number_rows
 from cumulo.sources import WeatherTables
 from cumulo.sources.id_ranges import IdRanges
-from cumulo.sources.tables import BATCH_FIELD, read_table, write_batch
+from cumulo.sources.tables import BATCH_FIELD, DAY_FIELD, read_table, write_batch
 
 ARCHIVE = "landed"
 PROGRESS = "backfill_progress"
@@ -238,14 +238,14 @@ def plan_batch(landed: DataFrame, tables: WeatherTables, iso: DataFrame,
 
 
 # ---------------------------------------------------------------- writing
-_TARGETS = {  # reported name -> (stored table, schema, partition columns)
-    "country": ("country", schemas.COUNTRY, ["batch"]),
-    "city": ("city", schemas.CITY, ["batch"]),
-    "location": ("city_location", schemas.CITY_LOCATION, ["batch"]),
-    "temperature": ("temperature", schemas.TEMPERATURE, ["day", "batch"]),
-    "climate_condition": ("climate_condition", schemas.CLIMATE_CONDITION, ["day", "batch"]),
-    "observations": ("observations", schemas.OBSERVATIONS, ["day", "batch"]),
-    "rejects": ("rejects", schemas.REJECTS, ["batch"]),
+_TARGETS = {  # reported name -> (stored table, schema)
+    "country": ("country", schemas.COUNTRY),
+    "city": ("city", schemas.CITY),
+    "location": ("city_location", schemas.CITY_LOCATION),
+    "temperature": ("temperature", schemas.TEMPERATURE),
+    "climate_condition": ("climate_condition", schemas.CLIMATE_CONDITION),
+    "observations": ("observations", schemas.OBSERVATIONS),
+    "rejects": ("rejects", schemas.REJECTS),
 }
 PUBLISH_ORDER = ("country", "city", "location", "temperature", "climate_condition", "observations",
                  "rejects")
@@ -256,23 +256,23 @@ def publish(plan: BatchPlan, tables: WeatherTables, batch_id: str, keep_wide: bo
     plan.ids.save()
     added = {}
     for name in PUBLISH_ORDER:
-        table, schema, partitions = _TARGETS[name]
+        table, schema = _TARGETS[name]
         if name == "observations" and not keep_wide:
             added[name] = 0
             continue
-        df = plan.outputs()[name]
-        cols = [f.name for f in schema.fields]
-        out = df.select(*cols).withColumn("batch", F.lit(batch_id))
-        if "day" in partitions:
+        out = plan.outputs()[name].select(*schema.names)
+        if table in schemas.FACT_TABLES:
             out = out.withColumn("day", day_of("date"))
-        # Counted while writing: no second pass over the rows.
-        seen = Observation(f"rows_{name}")
-        write_batch(out.observe(seen, F.count(F.lit(1)).alias("rows")), tables.store_path(table), partitions,
-               batch_id)
-        added[name] = _observed_rows(seen, out)
-    archive = plan.classified.select(*landing.LANDED_COLUMNS).withColumns(
-        {"fetch_day": day_of("fetched_at"), "batch": F.lit(batch_id)})
-    write_batch(archive, tables.store_path(ARCHIVE), ["fetch_day", "batch"], batch_id)
+            write_batch(out, tables.store_path(table), batch_id, "day")
+            first, last = plan.ids.taken[table]
+            added[name] = last - first
+        else:
+            # Counted while writing: no second pass over the rows.
+            seen = Observation(f"rows_{name}")
+            write_batch(out.observe(seen, F.count(F.lit(1)).alias("rows")), tables.store_path(table), batch_id)
+            added[name] = _observed_rows(seen, out)
+    archive = plan.classified.select(*landing.LANDED_COLUMNS).withColumn("fetch_day", day_of("fetched_at"))
+    write_batch(archive, tables.store_path(ARCHIVE), batch_id)
     return added
 
 
@@ -359,12 +359,12 @@ def _load_hours(landed: DataFrame, tables: WeatherTables, iso: DataFrame, step:
     """Load the hours of one step, with a note of them before and the rows added after."""
     path, batch_id = tables.store_path(PROGRESS), step["batch"]
     covers = [(step["first"], _COVERS, 0), (step["last"], _COVERS, 0)]
-    write_batch(tables.spark.createDataFrame(covers, _PROGRESS_SCHEMA), path, ["batch"], batch_id)
+    write_batch(tables.spark.createDataFrame(covers, _PROGRESS_SCHEMA), path, batch_id)
     first, last = (F.lit(h.isoformat(sep=" ")).cast("timestamp_ntz") for h in (step["first"], step["last"] + dt.timedelta(hours=1)))
     plan = plan_batch(landed.where((F.col("fetched_at") >= first) & (F.col("fetched_at") < last)), tables, iso, batch_id)
     publish(plan, tables, batch_id, keep_wide)
     marks = tables.spark.createDataFrame(covers + [(step["first"], _ENDED, 0)], _PROGRESS_SCHEMA)
-    write_batch(hourly_counts(plan, keep_wide).unionByName(marks), path, ["batch"], batch_id)
+    write_batch(hourly_counts(plan, keep_wide).unionByName(marks), path, batch_id)
 
 
 def _progress(tables: WeatherTables, run_id: str) -> DataFrame:
@@ -401,8 +401,8 @@ def landed_rejects(landed: DataFrame, iso: DataFrame) -> DataFrame:
 def store_rejects(tables: WeatherTables, batch_id: str) -> DataFrame:
     """Write the rejected landed rows to the ``rejects`` table; return the batch read back."""
     rows = landed_rejects(tables.read("landed_response"), tables.read("iso_country"))
-    table, schema, partitions = _TARGETS["rejects"]
-    write_batch(rows.select(*[f.name for f in schema.fields]), tables.store_path(table), partitions, batch_id)
+    table, schema = _TARGETS["rejects"]
+    write_batch(rows.select(*schema.names), tables.store_path(table), batch_id)
     return read_table(tables.spark, schema, [f"{tables.store_path(table)}/batch={batch_id}"])
 
 
@@ -476,14 +476,10 @@ def append_observation_log(tables: WeatherTables, batch_id: str | None = None) -
     rows = _log_rows(resolved, ids.take("observations", readings.count()))
     del ids.taken["city"]  # the new cities are not stored here
     ids.save()
-    table, schema, partitions = _TARGETS["observations"]
-    out = (rows.select(*[f.name for f in schema.fields])
-           .withColumns({"batch": F.lit(batch_id), "day": day_of("date")}))
-    write_batch(out, tables.store_path(table), partitions, batch_id)
-    return (read_table(tables.spark, schema, [tables.store_path(table)],
-                       [schemas.StructField("day", schemas.DateType(), True),
-                        schemas.StructField("batch", schemas.StringType(), True)])
-            .where(F.col("batch") == F.lit(batch_id)).drop("day", "batch"))
+    table, schema = _TARGETS["observations"]
+    path = tables.store_path(table)
+    write_batch(rows.select(*schema.names, day_of("date").alias("day")), path, batch_id, "day")
+    return read_table(tables.spark, schema, [f"{path}/batch={batch_id}"])
 
 
 def backfill_extra_climate(tables: WeatherTables, batch_id: str = "backfill") -> DataFrame:
@@ -498,7 +494,7 @@ def backfill_extra_climate(tables: WeatherTables, batch_id: str = "backfill") ->
     accepted = _accepted_rows(tables).withColumn("_more", current).withColumns({m: F.col("_more").getField(m) for m in measures})
     _, resolved = _resolve(in_landing_order(accepted, *measures), tables.city, IdRanges(tables, None))
     path = tables.store_path("extra_climate")
-    write_batch(resolved.select(*schemas.EXTRA_CLIMATE.names, day_of("date").alias("day")), path, ["day", "batch"], batch_id)
+    write_batch(resolved.select(*schemas.EXTRA_CLIMATE.names, day_of("date").alias("day")), path, batch_id, "day")
     return read_table(tables.spark, schemas.EXTRA_CLIMATE, [f"{path}/batch={batch_id}"])
 
 
@@ -520,9 +516,7 @@ def ensure_weather_tables(tables: WeatherTables) -> DataFrame:
     for name in ("country", "city", "city_location", "temperature", "climate_condition"):
         schema = schemas.TABLES[name]
         path = tables.store_path(name)
-        partitions = ["day", "batch"] if name in schemas.FACT_TABLES else ["batch"]
-        extra = [schemas.StructField(p, schemas.DateType() if p == "day" else schemas.StringType(), True)
-                 for p in partitions]
+        extra = [DAY_FIELD, BATCH_FIELD] if name in schemas.FACT_TABLES else [BATCH_FIELD]
         exists = True
         try:
             spark.read.schema(schemas.StructType(schema.fields + extra)).parquet(path)
@@ -532,6 +526,6 @@ def ensure_weather_tables(tables: WeatherTables) -> DataFrame:
             exists = False
         if not exists:
             empty = spark.createDataFrame([], schemas.StructType(schema.fields + extra))
-            empty.write.mode("errorifexists").partitionBy(*partitions).parquet(path)
+            empty.write.mode("errorifexists").partitionBy("batch").parquet(path)
         report.append((name, not exists))
     return spark.createDataFrame(report, "table_name string, created boolean")

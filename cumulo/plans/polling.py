@@ -39,7 +39,7 @@ def land_poll(tables: WeatherTables, poll: Callable[[], DataFrame], poll_id: str
     """
     read = lambda: read_table(tables.spark, schemas.LANDED_RESPONSE, [f"{tables.store_path(LANDING)}/batch={poll_id}"])
     if read().isEmpty():
-        write_batch(poll(), tables.store_path(LANDING), ["batch"], poll_id)
+        write_batch(poll(), tables.store_path(LANDING), poll_id)
     return read()
 
 

@@ -51,7 +51,8 @@ def merge_duplicate_cities(tables: WeatherTables, change_id: str | None = None)
                  for name, df in before.items()}
         moved["city"] = before["city"].join(merged, "city_id", "left_anti")
         moved["city_location"] = moved["city_location"].join(doubled, "location_id", "left_anti")
-        tables.replace({name: _plain(df, name).hint("rebalance", *(["day"] if name in schemas.FACT_TABLES else []))
+        by_day = lambda df, name: df.repartitionByRange("day", ID_COLUMNS[name]).sortWithinPartitions("day")
+        tables.replace({name: by_day(_plain(df, name), name) if name in schemas.FACT_TABLES else _plain(df, name)
                         for name, df in moved.items()}, change_id or _change_id("merge"))
 
     listed = lambda name, df, action: df.select(
@@ -109,7 +110,8 @@ def compact_weather_store(tables: WeatherTables, change_id: str | None = None) -
         rows = tables.read(name).join(slots, F.col("day").eqNullSafe(F.col("_day")))
         slot = F.pmod(F.xxhash64(ID_COLUMNS[name]), "_files")
         # All rows of a day and slot meet in one task, which writes them to one file.
-        contents[name] = _plain(rows.withColumn("_slot", slot).repartition("day", "_slot"), name)
+        by_day = rows.withColumn("_slot", slot).repartitionByRange("day", "_slot").sortWithinPartitions("day")
+        contents[name] = _plain(by_day, name)
     tables.replace(contents, change_id or _change_id("compact"))
     reports = []
     for name, days in before.items():
@@ -159,7 +161,7 @@ def restore_facts_from_log(tables: WeatherTables, batch_id: str | None = None) -
                                      *(F.col(c)["stored"].alias(c) for c in measures))
     ids.save()
     for name, rows in restored.items():
-        write_batch(_plain(rows.withColumn("day", day_of("date")), name), tables.store_path(name), ["day", "batch"], batch_id)
+        write_batch(_plain(rows.withColumn("day", day_of("date")), name), tables.store_path(name), batch_id, "day")
     return reduce(DataFrame.unionByName, [
         rows.select(F.lit(name).alias("table_name"), F.col(ID_COLUMNS[name]).alias("row_id"), "obs_seq", "city_id", "date")
         for name, rows in restored.items()])

@@ -61,4 +61,4 @@ class IdRanges:
 
     def _write(self, ranges: dict[str, tuple[int, int]], batch_id: str) -> None:
         rows = self.tables.spark.createDataFrame([(name, *ids) for name, ids in sorted(ranges.items())], _RANGE)
-        write_batch(rows.coalesce(1), f"{self.tables.store}/{_FOLDER}", ["batch"], batch_id)
+        write_batch(rows.coalesce(1), f"{self.tables.store}/{_FOLDER}", batch_id)

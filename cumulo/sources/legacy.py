@@ -40,7 +40,7 @@ def import_wide_log(tables: WeatherTables, path: str, batch_id: str) -> DataFram
     base = max_id(tables.read("observations"), "obs_seq")
     numbered = number_rows(converted, [F.col("_file"), F.col("_row")], base, "obs_seq")
     out = numbered.select(*[f.name for f in schemas.OBSERVATIONS.fields]).withColumn("day", day_of("date"))
-    write_batch(out, tables.store_path("observations"), ["day", "batch"], batch_id)
+    write_batch(out, tables.store_path("observations"), batch_id, "day")
     stored = read_table(spark, schemas.OBSERVATIONS, [tables.store_path("observations")],
                         [schemas.StructField("batch", schemas.StringType(), True),
                          schemas.StructField("day", schemas.DateType(), True)])

@@ -2,10 +2,9 @@
 
 A table is a set of Parquet locations: zero or more existing locations (a file
 or folder written by another system) plus, when a store folder is given, the
-folder ``<store>/<table>`` that the ingest appends to. Appended folders are
-partitioned by ``day`` (fact tables) and by ``batch``, the ingest batch that
-wrote them, so a period filter prunes whole folders and a retried batch can
-overwrite exactly its own files.
+folder ``<store>/<table>`` that the ingest appends to. It has a folder for each
+``batch``, so a retried batch overwrites exactly its own files. Fact tables are
+stored in order of ``day``, so a period filter skips most files and pages.
 
 Jobs that correct or compact stored rows write new folders and then switch to them
 in one step (:meth:`WeatherTables.replace`). A reader sees all tables as they were
@@ -23,7 +22,7 @@ from pyspark.sql.types import DateType, LongType, StringType, StructField, Struc
 
 from cumulo import schemas
 
-# Partition columns of folders written by the ingest.
+# Columns of the store beyond those of the tables.
 BATCH_FIELD = StructField("batch", StringType(), True)
 DAY_FIELD = StructField("day", DateType(), True)
 
@@ -102,8 +101,8 @@ class WeatherTables:
     def replace(self, contents: Mapping[str, DataFrame], change_id: str) -> None:
         """Replace whole tables, all in one step.
 
-        ``contents`` has the new rows of each table, fact tables with ``day``; they keep the
-        partitioning that they come with. The tables of other locations are only read from
+        ``contents`` has the new rows of each table, fact tables with ``day``; they are written
+        in the order that they come in. The tables of other locations are only read from
         the store after that. A stopped change can be repeated, and has no effect until
         its last step. Loads must not run at the same time, and stopped loads must be
         repeated before: a batch that was loaded before the change adds nothing when it is
@@ -113,13 +112,11 @@ class WeatherTables:
         last = read_table(self.spark, _VERSIONS, [versions]).agg(F.max("version")).first()[0] or 0
         for name, df in contents.items():
             folder = f"{name}.{change_id}"
-            path = f"{self.store}/{folder}/batch={change_id}"
-            df.drop("batch").write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(
-                *(["day"] if name in schemas.FACT_TABLES else [])).parquet(path)
+            write_batch(df, f"{self.store}/{folder}", change_id)
             rows.append((name, last + 1, folder))
         loaded = read_table(self.spark, StructType([]), [f"{self.store}/landed"], [BATCH_FIELD])
-        write_batch(loaded.select(F.col("batch").alias("loaded")).distinct(), f"{self.store}/sealed", ["batch"], change_id)
-        write_batch(self.spark.createDataFrame(rows, _VERSIONS).coalesce(1), versions, ["batch"], change_id)
+        write_batch(loaded.select(F.col("batch").alias("loaded")).distinct(), f"{self.store}/sealed", change_id)
+        write_batch(self.spark.createDataFrame(rows, _VERSIONS).coalesce(1), versions, change_id)
 
     def sealed(self, batch_id: str) -> bool:
         """Whether a batch was loaded before tables were replaced, so that its rows have no folder of their own."""
@@ -129,8 +126,8 @@ class WeatherTables:
     def read(self, name: str, with_batch: bool = False, with_file: bool = False) -> DataFrame:
         """Read one table with its explicit schema.
 
-        Fact tables also carry ``day``, the calendar day of ``date``: a partition
-        column in the store, derived for other locations. ``with_batch`` keeps
+        Fact tables also carry ``day``, the calendar day of ``date``:
+        stored with each row in the store, derived for other locations. ``with_batch`` keeps
         the ``batch`` column (NULL for rows not written by the ingest), ``with_file``
         adds the data file of each row.
         """
@@ -176,18 +173,16 @@ class WeatherTables:
         return self.read("city_location")
 
 
-def write_batch(df: DataFrame, path: str, partitions: list[str], batch_id: str) -> None:
+def write_batch(df: DataFrame, path: str, batch_id: str, cluster_by: str | None = None) -> None:
     """Replace the folder ``<path>/batch=<batch_id>`` with ``df``.
 
-    A batch only ever writes its own folder, so a retry replaces exactly what
-    an interrupted attempt left, days it no longer has included, and no other
-    batch is touched. Inside it, rows are split by the remaining partition
-    columns (``day``): tasks get about equal shares, so a large day is written
-    by many tasks and small days by one.
+    A batch only ever writes its own folder, so a retry replaces exactly what an
+    interrupted attempt left, and no other batch is touched. With ``cluster_by``, a day
+    column, rows are ordered by it over all files. A filter on it then skips files and
+    pages by their statistics, and a long backfill needs no folder for each day.
     """
-    inner = [p for p in partitions if p != "batch"]
     out = df.drop("batch")
-    if inner:
-        out = out.hint("rebalance", *inner)
-    (out.write.mode("overwrite").option("partitionOverwriteMode", "static")
-     .partitionBy(*inner).parquet(f"{path}/batch={batch_id}"))
+    if cluster_by:
+        # The first column, an id or a name, splits days that are too large for one task.
+        out = out.repartitionByRange(cluster_by, out.columns[0]).sortWithinPartitions(cluster_by)
+    out.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(f"{path}/batch={batch_id}")

@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cumulo import schemas
 from cumulo.plans import ingest
 from cumulo.sources import WeatherTables
-from cumulo.sources.tables import read_table
+from cumulo.sources.tables import BATCH_FIELD, read_table
 from cumulo.streaming.sources import stream_files
 
 
@@ -43,10 +43,8 @@ def run_rows_added(tables: WeatherTables, run_id: str, keep_wide: bool = True) -
     spark = tables.spark
     parts = []
     for name in ingest.REPORTED_TABLES:
-        table, schema, partitions = ingest._TARGETS[name]
-        extra = [schemas.StructField(p, schemas.DateType() if p == "day" else schemas.StringType(), True)
-                 for p in partitions]
-        rows = read_table(spark, schema, [tables.store_path(table)], extra).where(
+        table, schema = ingest._TARGETS[name]
+        rows = read_table(spark, schema, [tables.store_path(table)], [BATCH_FIELD]).where(
             F.col("batch").startswith(f"{run_id}-"))
         if name == "observations" and not keep_wide:
             rows = rows.limit(0)

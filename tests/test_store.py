@@ -53,10 +53,10 @@ def test_backfill_loads_rows_that_land_late_and_repeats_a_stopped_step(spark, sf
     assert 0 < early.count() < landed.count()
     counts, write = {}, ingest.write_batch
 
-    def stop_at_rejects(df, path, partitions, batch_id):
+    def stop_at_rejects(df, path, batch_id, cluster_by=None):
         if path.endswith("/rejects"):
             raise RuntimeError("stopped")
-        write(df, path, partitions, batch_id)
+        write(df, path, batch_id, cluster_by)
 
     for store, parts in {"whole": [landed], "late": [early, landed, landed], "stopped": [None, landed]}.items():
         tables = WeatherTables.from_folder(spark, sf0001, store=f"{scratch_dir}/{store}")
@@ -89,8 +89,8 @@ def test_ids_are_taken_before_rows_are_written(spark, sf0001, scratch_dir):
 
 def test_a_retry_with_fewer_days_leaves_no_stale_rows(spark, scratch_dir):
     rows = spark.range(10).withColumn("day", F.date_add(F.lit("2024-03-01").cast("date"), (F.col("id") % 2).cast("int")))
-    write_batch(rows, f"{scratch_dir}/t", ["day", "batch"], "b")
-    write_batch(rows.filter("id % 2 = 0"), f"{scratch_dir}/t", ["day", "batch"], "b")
+    write_batch(rows, f"{scratch_dir}/t", "b", "day")
+    write_batch(rows.filter("id % 2 = 0"), f"{scratch_dir}/t", "b", "day")
     assert spark.read.parquet(f"{scratch_dir}/t").count() == 5
 
 

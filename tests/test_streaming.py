@@ -80,7 +80,7 @@ def test_retry_after_partial_publish(spark, sf0001, tmp_path):
     plan = ingest.plan_batch(landed, tables, iso, "b1")
     # Stop after the city rows were written, before anything else.
     city = plan.new_cities.select(*[f.name for f in schemas.CITY.fields]).withColumn("batch", F.lit("b1"))
-    write_batch(city, tables.store_path("city"), ["batch"], "b1")
+    write_batch(city, tables.store_path("city"), "b1")
     retried = {r[0]: r[1] for r in ingest.ingest_batch(landed, tables, iso, "b1", True).collect()}
     clean_tables = WeatherTables.from_folder(spark, sf0001, store=str(tmp_path / "clean"))
     clean = {r[0]: r[1] for r in ingest.ingest_batch(landed, clean_tables, iso, "b1", True).collect()}
