@@ -9,6 +9,8 @@ match nothing and are left out of the sort. Nothing is shuffled.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -16,8 +18,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cumulo.llm.batches import TextBlock, Words, mix, ranges, text_blocks
+from cumulo.llm.staging import stored
 
-BENCHMARK_BYTES = 32 << 20
+BENCHMARK_BYTES = 2 << 20
 _WORD_BYTES = np.zeros(256, bool)
 _WORD_BYTES[[*range(0x30, 0x3A), *range(0x61, 0x7B), *range(0x80, 0x100)]] = True
 _FILTER_BITS = 22
@@ -93,7 +96,7 @@ def _find(benchmark: Benchmark, text: Column) -> Column:
     @F.arrow_udf(_FOUND)
     def find(texts: pa.Array) -> pa.Array:
         columns: list[list] = [[], [], [], []]
-        for block in text_blocks([pa.record_batch({"text": texts})], "text", 4 << 20):
+        for block in text_blocks([pa.record_batch({"text": texts})], "text"):
             words, at, window = benchmark.matches(block)
             row = np.searchsorted(words.first, at, "right") - 1
             order = np.lexsort((at, row))
@@ -127,6 +130,19 @@ def _covered(first: Column, last: Column) -> Column:
     return F.aggregate(spans, start, step, lambda done: done["total"])
 
 
+def _blocks(benchmark: DataFrame, window: int) -> Iterator[Benchmark]:
+    ids, texts, size = [], [], 0
+    for item in benchmark.select("item_id", "text").toLocalIterator():
+        length = len((item.text or "").encode())
+        if ids and size + length > BENCHMARK_BYTES:
+            yield Benchmark(ids, texts, window)
+            ids, texts, size = [], [], 0
+        ids.append(item.item_id)
+        texts.append(item.text)
+        size += length
+    yield Benchmark(ids, texts, window)
+
+
 def benchmark_matches(documents: DataFrame, benchmark: DataFrame, text: str = "text", window: int = 10) -> DataFrame:
     """Which benchmark items each document repeats word for word.
 
@@ -137,20 +153,16 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, text: str = "t
     Returns ``document`` (the whole input row, which may have any columns),
     ``n_words``, ``n_hit`` (words inside a match), ``items`` (the sorted ids, as
     strings, of items with a match; null ids are left out) and ``longest`` (words
-    of the longest run of matches). The benchmark is sent to the executors in
-    blocks of at most ``BENCHMARK_BYTES`` of text, or of one item.
+    of the longest run of matches). The benchmark is gone through in blocks of at most
+    ``BENCHMARK_BYTES`` of text, or of one item; no worker holds more than one.
     """
-    blocks, ids, texts, size = [], [], [], 0
-    for item in benchmark.select("item_id", "text").toLocalIterator():
-        length = len((item.text or "").encode())
-        if ids and size + length > BENCHMARK_BYTES:
-            blocks.append(Benchmark(ids, texts, window))
-            ids, texts, size = [], [], 0
-        ids.append(item.item_id)
-        texts.append(item.text)
-        size += length
-    blocks.append(Benchmark(ids, texts, window))
-    rows = documents.select(F.struct("*").alias("document"), F.array(*(_find(b, F.col(text)) for b in blocks)).alias("found"))
+    rows = documents.select(F.struct("*").alias("document"))
+    for block in _blocks(benchmark, window):
+        found = F.array(_find(block, F.col("document").getField(text)))
+        if "found" in rows.columns:
+            rows = stored(rows, "matches").select("document", F.concat("found", found).alias("found"))
+        else:
+            rows = rows.select("document", found.alias("found"))
     joined = lambda name: F.flatten(F.col(f"found.{name}"))
     first, last = joined("first"), joined("last")
     return rows.select(

@@ -100,6 +100,15 @@ def test_benchmark_passages_are_found_word_for_word(spark, documents):
     assert [found[i].n_hit for i in (5, 6, 7)] == [0, 0, 0]
 
 
+def test_a_benchmark_of_several_blocks_gives_the_same_matches(spark, documents, monkeypatch):
+    benchmark = spark.createDataFrame([("p", passage(3, 120)), ("short", "ONE two"), ("q", passage(2, 90))], "item_id string, text string")
+    found = lambda: sorted((r.document.doc_id, r.n_words, r.n_hit, r["items"], r.longest)
+                           for r in decontamination.benchmark_matches(documents, benchmark).collect())
+    whole = found()
+    monkeypatch.setattr(decontamination, "BENCHMARK_BYTES", 100)
+    assert found() == whole and any(len(items) == 2 for *_, items, _ in whole)
+
+
 def test_token_counts_and_ids_match_the_library(spark, documents):
     from tokenizers import Tokenizer
     folder = os.environ["TOKENIZER_DIR"]
@@ -206,6 +215,8 @@ def test_neighbours_are_mostly_the_nearest(spark):
         assert np.allclose(part.sort_values("rank")["score"], scores[part.sort_values("rank")["vec_id"]])
     assert len(found) == 100 and hits >= 90
     assert found[(found.query_id == 0) & (found["rank"] == 1)]["vec_id"].item() == 7
+    repeated = neighbours.nearest_neighbours(spark.createDataFrame(rows + rows[50:51], "vec_id long, embedding array<double>"))
+    assert repeated.filter("query_id = 50").select("rank").distinct().count() == repeated.filter("query_id = 50").count() == 5
 
 
 def test_neighbours_in_a_large_group_of_near_copies(spark):
