@@ -121,13 +121,17 @@ def _find(benchmark: Benchmark, text: Column) -> Column:
 
 
 def _covered(first: Column, last: Column) -> Column:
-    """Words inside any of the ranges, which may overlap."""
+    """Words inside any of the ranges, which may overlap, and the longest run of them."""
     spans = F.array_sort(F.arrays_zip(first.alias("first"), last.alias("last")))
-    start = F.struct(F.lit(0).alias("end"), F.lit(0).cast("long").alias("total"))
-    step = lambda done, span: F.struct(
-        F.greatest(done["end"], span["last"]).alias("end"),
-        (done["total"] + F.greatest(F.lit(0), span["last"] - F.greatest(done["end"], span["first"]))).alias("total"))
-    return F.aggregate(spans, start, step, lambda done: done["total"])
+    state = lambda *values: F.struct(*(v.cast("long").alias(n) for n, v in zip(("begin", "end", "total", "longest"), values)))
+
+    def step(done: Column, span: Column) -> Column:
+        begin = F.when(span["first"] > done["end"], span["first"]).otherwise(done["begin"])
+        end = F.greatest(done["end"], span["last"].cast("long"))
+        added = F.greatest(F.lit(0).cast("long"), span["last"] - F.greatest(done["end"], span["first"].cast("long")))
+        return state(begin, end, done["total"] + added, F.greatest(done["longest"], end - begin))
+
+    return F.aggregate(spans, state(*[F.lit(0)] * 4), step)
 
 
 def _blocks(benchmark: DataFrame, window: int) -> Iterator[Benchmark]:
@@ -164,8 +168,7 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, text: str = "t
         else:
             rows = rows.select("document", found.alias("found"))
     joined = lambda name: F.flatten(F.col(f"found.{name}"))
-    first, last = joined("first"), joined("last")
+    covered = _covered(joined("first"), joined("last"))
     return rows.select(
-        "document", F.col("found")[0]["n_words"].alias("n_words"), _covered(first, last).alias("n_hit"),
-        F.array_sort(F.array_distinct(F.array_compact(joined("items")))).alias("items"),
-        F.coalesce(F.array_max(F.zip_with(last, first, lambda b, a: b - a)), F.lit(0)).alias("longest"))
+        "document", F.col("found")[0]["n_words"].alias("n_words"), covered["total"].alias("n_hit"),
+        F.array_sort(F.array_distinct(F.array_compact(joined("items")))).alias("items"), covered["longest"].alias("longest"))
