@@ -118,7 +118,7 @@ def nearest_neighbours(vectors: DataFrame, every: int = 50, neighbours: int = 5,
     Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``, nearest first and
     ties by the smaller key. Rows take no part if their key or vector is null, or the
     vector is zero, has null or infinite parts, or has another length than most.
-    A query whose row is repeated is answered once; other repeated rows count each.
+    Repeated rows count once.
     At most ``PIVOTS`` vectors serve as pivots; every row is indexed.
     """
     spark = vectors.sparkSession
@@ -131,10 +131,11 @@ def nearest_neighbours(vectors: DataFrame, every: int = 50, neighbours: int = 5,
         return spark.createDataFrame([], result)
     # Of equal vectors, no query can want more than the first few.
     order = F.expr("row_number() over (partition by class order by id)")
-    rows = rows.filter(F.size("vector") == usual["size"]).withColumn("class", F.xxhash64("vector"))
+    rows = rows.filter(F.size("vector") == usual["size"]).withColumn(
+        "class", F.xxhash64("vector")).dropDuplicates(["class", "id"])
     first = stored(rows.withColumn("place", order).filter(F.col("place") <= neighbours + 1), "vectors")
     classes = first.filter("place = 1").select("class", "id", "vector")
-    asking = rows.filter(F.col("id") % every == 0).select("id", "class").distinct()
+    asking = rows.filter(F.col("id") % every == 0).select("id", "class")
 
     sample = classes.orderBy(F.xxhash64("class")).limit(4 * PIVOTS).toArrow()
     pivots = _spread(_units(_matrix(sample.column("vector"))), PIVOTS)
