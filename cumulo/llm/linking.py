@@ -95,17 +95,19 @@ def _joining_links(batches: Iterator[pa.RecordBatch], compare: Compare) -> Itera
             yield pa.record_batch({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
 
 
-def _links(blocks: DataFrame, compare: Compare) -> DataFrame:
+def _links(blocks: DataFrame, contents: DataFrame, compare: Compare) -> DataFrame:
     parts = int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    dealt = blocks.repartition(parts, "block").sortWithinPartitions("block")
+    filled = blocks.select("block", "class", "component", "side").join(contents, "class")
+    dealt = filled.repartition(parts, "block").sortWithinPartitions("block")
     return stored(dealt.mapInArrow(lambda batches: _joining_links(batches, compare), "a long, b long"), "links")
 
 
-def joined_components(rows: DataFrame, compare: Compare, part_weight: int) -> DataFrame:
+def joined_components(rows: DataFrame, contents: DataFrame, compare: Compare, part_weight: int) -> DataFrame:
     """The components of ``class`` under all links between members of the same ``group``.
 
-    ``rows`` has ``group`` and ``class`` (LONG), ``weight`` (what a row adds to the size
-    of a block) and the columns that ``compare`` reads. Returns ``node`` and ``component``
+    ``rows`` has ``group`` and ``class`` (LONG), and ``weight`` (what a row adds to the size
+    of a block); ``contents`` has what ``compare`` reads of each class, once. It only
+    moves to the blocks in which its class is compared. Returns ``node`` and ``component``
     for every class with a link.
 
     Groups above ``part_weight`` are cut into parts. First each part is joined up by
@@ -121,7 +123,7 @@ def joined_components(rows: DataFrame, compare: Compare, part_weight: int) -> Da
     shared = F.pmod(F.shiftright(hashed, 20), F.greatest(F.lit(1), F.floor(F.col("members") / SHARED))) == 0
     part = F.explode(F.when(shared, all_parts).otherwise(F.array(one_of(F.col("parts")))))
     whole = rows.withColumns({"part": part, "component": F.col("class"), "side": F.lit(2)})
-    links = _links(_in_blocks(whole, "part"), compare)
+    links = _links(_in_blocks(whole, "part"), contents, compare)
     known = connected_components(links)
 
     split = rows.filter("parts > 1")
@@ -139,13 +141,12 @@ def joined_components(rows: DataFrame, compare: Compare, part_weight: int) -> Da
     left = (placed.filter("component <> largest").withColumn("i", one_of(F.col("outer_parts")))
             .withColumn("j", every("parts")).withColumn("side", F.lit(0)))
     right = placed.withColumn("j", one_of(F.col("parts"))).withColumn("i", every("outer_parts")).withColumn("side", F.lit(1))
-    crossing = _links(_in_blocks(left.unionByName(right), "i", "j"), compare)
+    crossing = _links(_in_blocks(left.unionByName(right), "i", "j"), contents, compare)
     return connected_components(links.unionByName(crossing))
 
 
 def _in_blocks(rows: DataFrame, *parts: str) -> DataFrame:
-    return rows.withColumn("block", F.xxhash64("group", *parts)).drop(
-        "group", "weight", "parts", "members", "largest", "outer_parts", *parts)
+    return rows.withColumn("block", F.xxhash64("group", *parts))
 
 
 def row_id(key: str, text: str) -> Column:

@@ -131,16 +131,14 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
     sets = stored(texts.mapInArrow(
         lambda batches: _signatures(batches, words, bands),
         "id long, class long, n_shingles long, bands array<long>, sketch array<long>"), "signatures")
-    crowded = (sets.select("class", F.explode("bands").alias("group")).groupBy("group")
-               .agg(F.min("class").alias("low"), F.max("class").alias("high")).filter("low <> high").select("group"))
     one = sets.groupBy("class").agg(F.min("id").alias("id"))
-    spread = sets.join(one, ["class", "id"], "left_semi").dropDuplicates(["class"]).select(
-        "class", F.col("n_shingles").alias("size"), "sketch", F.lit(1).alias("weight"), F.explode("bands").alias("group"))
-    families = joined_components(spread.join(crowded, "group"), close_sketches(percent), SKETCHES_IN_PART)
-
-    chosen = families.selectExpr("node as class", "component as group").join(one, "class")
-    weights = sets.select("id", F.col("n_shingles").alias("weight")).dropDuplicates(["id"])
-    members = (texts.join(chosen.join(weights, "id"), "id").dropDuplicates(["class"])
-               .select("group", "class", "weight", "text"))
-    known = joined_components(members, similar_texts(words, percent), SHINGLES_IN_PART)
+    first = sets.join(one, ["class", "id"], "left_semi").dropDuplicates(["class"])
+    families = joined_components(first.select("class", F.lit(1).alias("weight"), F.explode("bands").alias("group")),
+                                 first.select("class", F.col("n_shingles").alias("size"), "sketch"),
+                                 close_sketches(percent), SKETCHES_IN_PART)
+
+    members = families.select(F.col("node").alias("class"), F.col("component").alias("group")).join(
+        first.select("class", "id", F.col("n_shingles").alias("weight")), "class")
+    contents = texts.join(members.select("class", "id"), "id").dropDuplicates(["class"]).select("class", "text")
+    known = joined_components(members, contents, similar_texts(words, percent), SHINGLES_IN_PART)
     return with_groups(documents, key, text, sets, known).withColumn("kept", F.col(key).eqNullSafe(F.col("component_id")))

@@ -136,7 +136,7 @@ def similar_groups(documents: DataFrame, key: str = "doc_id", text: str = "text"
 
     one = sets.join(families, "class").groupBy("class").agg(
         F.min(F.struct("id", "group", "n_shingles")).alias("one")).select("class", "one.*")
-    members = texts.join(one, "id").dropDuplicates(["class"]).select(
-        "group", "class", F.col("n_shingles").alias("weight"), "text")
-    known = joined_components(members, similar_texts(words, percent), SHINGLES_IN_PART)
+    members = one.select("group", "class", F.col("n_shingles").alias("weight"))
+    contents = texts.join(one.select("class", "id"), "id").dropDuplicates(["class"]).select("class", "text")
+    known = joined_components(members, contents, similar_texts(words, percent), SHINGLES_IN_PART)
     return with_groups(documents, key, text, sets, known)

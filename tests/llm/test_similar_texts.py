@@ -71,7 +71,7 @@ def test_large_groups_are_joined_part_by_part(spark):
     base = [f"w{i}" for i in range(700)]
     texts = [" ".join(base[i : i + 100]) for i in range(0, 600, 4)] + [" ".join(f"v{j}" for j in range(i, i + 90)) for i in range(0, 900, 30)]
     rows = spark.createDataFrame([(7, i, 100, t) for i, t in enumerate(texts)], "group long, class long, weight long, text string")
-    found = joined_components(rows, similar_texts(3, 90), 1000)
+    found = joined_components(rows.drop("text"), rows.select("class", "text"), similar_texts(3, 90), 1000)
     known = {r.node: r.component for r in found.collect()}
     assert sorted(known) == list(range(150)) and len(set(known.values())) == 1
 
