@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame
 
 from cumulo.session import new_work_dir
 
-_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Python workers get texts in small batches, so that long documents do not fill their memory.
+_WHILE_WRITING = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+                  "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
+                  "spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20)}
 
 
 def stored(df: DataFrame, label: str) -> DataFrame:
@@ -17,10 +20,12 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     its largest step only.
     """
     spark = df.sparkSession
-    path, before = new_work_dir(spark, label), spark.conf.get(_FREE_SHUFFLES, "false")
-    spark.conf.set(_FREE_SHUFFLES, "true")
+    path, before = new_work_dir(spark, label), {name: spark.conf.get(name, None) for name in _WHILE_WRITING}
+    for name, value in _WHILE_WRITING.items():
+        spark.conf.set(name, value)
     try:
         df.write.parquet(path)
     finally:
-        spark.conf.set(_FREE_SHUFFLES, before)
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
     return spark.read.schema(df.schema).parquet(path)
