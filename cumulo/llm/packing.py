@@ -139,7 +139,10 @@ def packed(documents: DataFrame, tokenizer_file: str, key: str = "doc_id", text:
     rows = documents.select(F.col(key).alias("key"), F.col(text).alias("text"))
     schema = (f"key {rows.schema['key'].dataType.simpleString()}, piece int, start long, length long, ids_crc32 long"
               + ", ids binary" * with_ids)
-    pieces = stored(rows.mapInArrow(lambda b: _pieces(b, definition, size, end_id, with_ids), schema), "pieces")
+    pieces = stored(rows.mapInArrow(lambda b: _pieces(b, definition, size, end_id, with_ids), schema)
+                    .withColumn("number", F.monotonically_increasing_id()), "pieces")
+    # The ids stay behind until every piece has its place.
+    ids, pieces = pieces.select("number", "ids") if with_ids else None, pieces.drop("ids")
 
     # A piece's rank among those of its length: within a share of them, after all earlier shares.
     spark = documents.sparkSession
@@ -156,6 +159,8 @@ def packed(documents: DataFrame, tokenizer_file: str, key: str = "doc_id", text:
     places = spark.createDataFrame(best_fit(totals, size) or [(0, 0, 0, 0, 0)],
                                    "length long, low long, high long, sequence long, offset long")
     joined = ranked.join(places, "length").filter("rank between low and high")
+    if with_ids:
+        joined = joined.join(ids, "number")
     return joined.select(F.col("key").alias(key), "piece", "start", "length", "ids_crc32",
                          (F.col("sequence") + F.col("rank") - F.col("low")).alias("sequence_id"), "offset",
                          *["ids"] * with_ids)
