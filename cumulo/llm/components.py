@@ -40,11 +40,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     In each round, every task joins up its own share of the edges, every node then
     merges into the smallest node that any task found for it, and only edges between
-    merged nodes go on. Tasks hold a share of the usual size, never a whole component.
+    merged nodes go on. Tasks hold a share of the usual size, never a whole
+    component or all edges of a busy node.
     """
     merged = []
     while True:
-        joined = stored(edges.repartition("a").mapInArrow(_least_reachable, "a long, b long"), "joined")
+        joined = stored(edges.repartition("a", "b").mapInArrow(_least_reachable, "a long, b long"), "joined")
         into = stored(joined.groupBy("a").agg(F.min("b").alias("into")).withColumnRenamed("a", "node"), "merges")
         merged.append(into)
         edges = stored(joined
