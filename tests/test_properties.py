@@ -14,6 +14,7 @@ from cumulo.operators.ranking import rank_by_count
 from cumulo.operators.period import in_period
 from cumulo.plans import questions
 from cumulo.sources import WeatherTables
+from cumulo.sources.tables import write_batch
 
 
 @settings(max_examples=15, deadline=None)
@@ -38,14 +39,14 @@ def test_results_do_not_depend_on_partitioning(spark, sf001):
     assert base == other
 
 
-def test_stored_fact_folders_are_pruned_by_period(spark, tmp_path, capsys):
+def test_stored_facts_are_pruned_by_period(spark, tmp_path, capsys):
     store = str(tmp_path / "store")
     rows = [(i, 1, dt.datetime(2024, 1, 1 + i % 20, 12), None, None) for i in range(1, 41)]
     df = spark.createDataFrame(rows, schemas.TEMPERATURE).withColumn("day", F.to_date("date"))
-    df.write.partitionBy("day").parquet(os.path.join(store, "temperature", "batch=b1"))
+    write_batch(df, os.path.join(store, "temperature"), "b1", "day")
     tables = WeatherTables(spark, {}, store)
     picked = in_period(tables.temperature, "2024-01-03 00:00:00", "2024-01-05 00:00:00")
     assert picked.count() == 4
     picked.explain("formatted")
     plan = capsys.readouterr().out
-    assert "PartitionFilters" in plan and "day" in plan.split("PartitionFilters")[1].split("\n")[0]
+    assert "GreaterThanOrEqual(day,2024-01-03)" in plan.split("PushedFilters")[1].split("\n")[0]
