@@ -3,7 +3,7 @@
 Such a file has no ``obs_seq`` and stores ``date`` as nanosecond timestamps,
 which Spark refuses by default. The import reads the nanoseconds as a long
 (only while this job runs), converts them to naive UTC, numbers the rows in
-file and row order above the log's current maximum, and writes them as one
+file and row order above all ids that the log has used, and writes them as one
 batch of the ``observations`` table.
 """
 
@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from cumulo import schemas
 from cumulo.functions import day_of
-from cumulo.operators.sequence import materialize, max_id, number_rows
+from cumulo.operators.sequence import materialize, number_rows
+from cumulo.sources.id_ranges import IdRanges
 from cumulo.sources.tables import WeatherTables, read_table, write_batch
 
 NANOS_AS_LONG = "spark.sql.legacy.parquet.nanosAsLong"
@@ -37,8 +38,9 @@ def import_wide_log(tables: WeatherTables, path: str, batch_id: str) -> DataFram
         converted = materialize(converted)
     finally:
         spark.conf.set(NANOS_AS_LONG, previous)
-    base = max_id(tables.read("observations"), "obs_seq")
-    numbered = number_rows(converted, [F.col("_file"), F.col("_row")], base, "obs_seq")
+    ids = IdRanges(tables, batch_id)
+    numbered = number_rows(converted, [F.col("_file"), F.col("_row")], ids.take("observations", converted.count()), "obs_seq")
+    ids.save()
     out = numbered.select(*[f.name for f in schemas.OBSERVATIONS.fields]).withColumn("day", day_of("date"))
     write_batch(out, tables.store_path("observations"), batch_id, "day")
     stored = read_table(spark, schemas.OBSERVATIONS, [tables.store_path("observations")],
