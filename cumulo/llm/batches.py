@@ -1,8 +1,8 @@
 """Arrow text batches as byte arrays, and polynomial fingerprints of their parts.
 
 Spark hands a task its rows in Arrow batches. ``text_blocks`` cuts them into
-blocks of a few megabytes, whatever the number of rows, so a task's memory does
-not depend on the batch size; a single longer text makes a block of its own.
+blocks of a quarter of a megabyte, whatever the number of rows, so a task's memory
+does not depend on the batch size; a single longer text makes a block of its own.
 
 Fingerprints are 64-bit polynomial hashes with wrap-around. With one running sum
 over a block, the fingerprint of any part costs one subtraction and one
@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
 _BASE = np.uint64(0x9E3779B97F4A7C15 | 1)
 _BASE_INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 
@@ -92,6 +92,8 @@ def text_blocks(batches: Iterable[pa.RecordBatch], column: str, size: int = BLOC
             end = max(start + 1, int(np.searchsorted(offsets, offsets[start] + size, "right")) - 1)
             yield TextBlock(batch.slice(start, end - start), texts.slice(start, end - start))
             start = end
+    # Spark keeps its Python workers for later tasks, and they keep what is not given back.
+    pa.default_memory_pool().release_unused()
 
 
 def word_places(data: np.ndarray, word_bytes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
