@@ -26,7 +26,8 @@ import datetime as dt
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cumulo import schemas
@@ -505,27 +506,31 @@ def run_hourly_ingest(spark, landing_path: str, tables: WeatherTables, batch_id:
     return ingest_batch(landed, tables, tables.read("iso_country"), batch_id, keep_wide)
 
 
+def _is_stored(spark: SparkSession, path: str) -> bool:
+    try:
+        spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):  # no folder, or no file in it
+            return False
+        raise
+    return True
+
+
 def ensure_weather_tables(tables: WeatherTables) -> DataFrame:
-    """Create the missing normalised tables in the store, empty, with their declared types.
+    """Create the missing normalised tables in the store, empty, with their declared columns and types.
 
-    Returns ``table_name, created`` (False for tables that already had rows or
-    files). Existing tables are never touched.
+    Returns ``table_name``, ``created`` and ``stored_rows``, the rows that were there. A
+    table counts as missing if neither the store nor any other of its locations has
+    it. Existing tables are never touched.
     """
-    spark = tables.spark
-    report = []
+    spark, report = tables.spark, []
     for name in ("country", "city", "city_location", "temperature", "climate_condition"):
-        schema = schemas.TABLES[name]
         path = tables.store_path(name)
-        extra = [DAY_FIELD, BATCH_FIELD] if name in schemas.FACT_TABLES else [BATCH_FIELD]
-        exists = True
-        try:
-            spark.read.schema(schemas.StructType(schema.fields + extra)).parquet(path)
-        except Exception as error:  # the folder is missing or holds no table yet
-            if "PATH_NOT_FOUND" not in str(error) and "Path does not exist" not in str(error):
-                raise
-            exists = False
+        exists = any(_is_stored(spark, place) for place in [*tables.locations.get(name, ()), path])
         if not exists:
-            empty = spark.createDataFrame([], schemas.StructType(schema.fields + extra))
-            empty.write.mode("errorifexists").partitionBy("batch").parquet(path)
-        report.append((name, not exists))
-    return spark.createDataFrame(report, "table_name string, created boolean")
+            extra = [DAY_FIELD] if name in schemas.FACT_TABLES else []
+            empty = spark.createDataFrame([], schemas.StructType(schemas.TABLES[name].fields + extra))
+            # Loads add folders of their own; this one holds the columns and types.
+            empty.write.mode("append").parquet(f"{path}/batch=created")
+        report.append((name, not exists, tables.read(name).count()))
+    return spark.createDataFrame(report, "table_name string, created boolean, stored_rows long")

@@ -1,39 +1,39 @@
 """Running aggregates over streamed fact rows.
 
-Each stream keeps one state row per key in its checkpoint and, after every
-micro-batch, overwrites its result folder with the complete current result
-(an idempotent sink, so a re-run micro-batch changes nothing).
+Each stream keeps one state row per key in its checkpoint. A micro-batch adds only
+the keys that it changed to the result folder, with its number; ``current_result``
+takes the latest row of each key. So a reader always finds a whole result, and a
+micro-batch that is run again adds equal rows, which changes nothing.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from cumulo import schemas
 from cumulo.functions import day_of
 from cumulo.operators import landing
+from cumulo.sources.tables import read_table
 from cumulo.streaming.sources import stream_files
 
 
-def _run_complete(result: DataFrame, out: str, checkpoint: str, trigger: dict | None = None):
-    def overwrite(batch: DataFrame, epoch: int) -> None:
-        batch.write.mode("overwrite").parquet(out)
+def start_running(result: DataFrame, out: str, checkpoint: str, trigger: dict | None = None):
+    """Start keeping a running aggregate in ``out``; by default, stop when all input is read."""
+    def add_changes(changed: DataFrame, epoch: int) -> None:
+        changed.withColumn("epoch", F.lit(epoch).cast("long")).write.mode("append").parquet(out)
 
-    query = (result.writeStream.outputMode("complete").foreachBatch(overwrite)
-             .option("checkpointLocation", checkpoint)
-             .trigger(**(trigger or {"availableNow": True})).start())
-    return query
+    return (result.writeStream.outputMode("update").foreachBatch(add_changes)
+            .option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or {"availableNow": True})).start())
 
 
-def _finish(spark: SparkSession, query, out: str, empty_schema: str) -> DataFrame:
-    query.awaitTermination()
-    try:
-        return spark.read.parquet(out)
-    except Exception as error:  # no micro-batch ran: the result is empty
-        if "PATH_NOT_FOUND" not in str(error) and "Path does not exist" not in str(error):
-            raise
-        return spark.createDataFrame([], empty_schema)
+def current_result(spark: SparkSession, out: str, keys: list[str], schema: StructType) -> DataFrame:
+    """The latest row of each key; empty if no micro-batch ran yet."""
+    changes = read_table(spark, schema, [out], [StructField("epoch", LongType())])
+    latest = F.max_by(F.struct(*schema.names), "epoch").alias("row")
+    return changes.groupBy(*(F.col(key).alias(f"_{key}") for key in keys)).agg(latest).select("row.*")
 
 
 def condition_counts(stream: DataFrame) -> DataFrame:
@@ -68,38 +68,34 @@ def rejects_by_reason(stream: DataFrame, iso: DataFrame) -> DataFrame:
     return distinct.groupBy("reason").agg(F.count(F.lit(1)).alias("rejected"))
 
 
-def run_to_end(spark: SparkSession, result: DataFrame, out: str, checkpoint: str,
-               empty_schema: str) -> DataFrame:
+def run_to_end(spark: SparkSession, result: DataFrame, out: str, checkpoint: str, keys: list[str]) -> DataFrame:
     """Run a running aggregate over everything available, then read its result."""
-    return _finish(spark, _run_complete(result, out, checkpoint), out, empty_schema)
+    start_running(result, out, checkpoint).awaitTermination()
+    return current_result(spark, out, keys, result.schema)
 
 
 def stream_condition_counts(spark: SparkSession, folder: str, out: str, checkpoint: str,
                             pattern: str | None = None) -> DataFrame:
     stream = stream_files(spark, folder, schemas.CLIMATE_CONDITION, pattern)
-    return run_to_end(spark, condition_counts(stream), out, checkpoint,
-                      "city_id bigint, weather_condition string, readings bigint")
+    return run_to_end(spark, condition_counts(stream), out, checkpoint, ["city_id", "weather_condition"])
 
 
 def stream_city_avg_temperature(spark: SparkSession, folder: str, out: str, checkpoint: str,
                                 pattern: str | None = None) -> DataFrame:
     stream = stream_files(spark, folder, schemas.TEMPERATURE, pattern)
-    return run_to_end(spark, city_avg_temperature(stream), out, checkpoint,
-                      "city_id bigint, readings bigint, avg_temperature_c double")
+    return run_to_end(spark, city_avg_temperature(stream), out, checkpoint, ["city_id"])
 
 
 def stream_daily_max_temperature(spark: SparkSession, folder: str, out: str, checkpoint: str,
                                  pattern: str | None = None) -> DataFrame:
     stream = stream_files(spark, folder, schemas.TEMPERATURE, pattern)
-    return run_to_end(spark, daily_max_temperature(stream), out, checkpoint,
-                      "city_id bigint, day date, max_temperature_c decimal(5,2)")
+    return run_to_end(spark, daily_max_temperature(stream), out, checkpoint, ["city_id", "day"])
 
 
 def stream_rejects_by_reason(spark: SparkSession, folder: str, iso: DataFrame, out: str,
                              checkpoint: str, pattern: str | None = None) -> DataFrame:
     stream = stream_files(spark, folder, schemas.LANDED_RESPONSE, pattern)
-    return run_to_end(spark, rejects_by_reason(stream, iso), out, checkpoint,
-                      "reason string, rejected bigint")
+    return run_to_end(spark, rejects_by_reason(stream, iso), out, checkpoint, ["reason"])
 
 
 # The same results over the whole tables, for comparison with a batch engine.

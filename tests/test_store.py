@@ -126,3 +126,16 @@ def test_each_city_is_looked_up_once(spark, scratch_dir):
     calls = [name.split("-")[0] for name in os.listdir(scratch_dir) if "-" in name]
     assert (calls.count("geo"), calls.count("weather")) == (20, 19)
     assert spark.read.parquet(f"{scratch_dir}/landing").count() == 20
+
+
+def test_missing_tables_are_created_with_their_columns(spark, sf0001, tmp_path):
+    given = ingest.ensure_weather_tables(WeatherTables.from_folder(spark, sf0001, store=str(tmp_path / "unused")))
+    assert all(not row["created"] and row["stored_rows"] > 0 for row in given.collect())
+    tables = WeatherTables.from_folder(spark, str(tmp_path / "nothing"), store=str(tmp_path / "store"))
+    assert [row["created"] for row in ingest.ensure_weather_tables(tables).collect()] == [True] * 5
+    assert [row["created"] for row in ingest.ensure_weather_tables(tables).collect()] == [False] * 5
+    stored = spark.read.parquet(tables.store_path("temperature")).schema
+    assert stored["temperature_c"].dataType.simpleString() == "decimal(5,2)"
+    landed = WeatherTables.from_folder(spark, sf0001)
+    ingest.ingest_batch(landed.read("landed_response"), tables, landed.read("iso_country"), "first")
+    assert tables.temperature.count() > 0

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from decimal import Decimal
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -87,3 +88,22 @@ def test_retry_after_partial_publish(spark, sf0001, tmp_path):
     assert retried == clean
     assert tables.city.count() == clean_tables.city.count()
     assert as_set(tables.temperature) == as_set(clean_tables.temperature)
+
+
+def test_running_result_grows_by_changed_keys_only(spark, tmp_path):
+    schema = "city_id long, temperature_c decimal(5,2)"
+    landing, out, ck = (str(tmp_path / name) for name in ("landing", "out", "ck"))
+
+    def run(*rows):
+        spark.createDataFrame([(city, Decimal(value)) for city, value in rows], schema).coalesce(1).write.mode("append").parquet(landing)
+        stream = spark.readStream.schema(schema).parquet(landing)
+        return as_set(running.run_to_end(spark, running.city_avg_temperature(stream), out, ck, ["city_id"]))
+
+    assert run((1, 10), (2, 20), (None, 5)) == {(1, 1, 10.0), (2, 1, 20.0), (None, 1, 5.0)}
+    assert run((2, 30)) == {(1, 1, 10.0), (2, 2, 25.0), (None, 1, 5.0)}
+    assert spark.read.parquet(out).count() == 4
+    # A micro-batch that ran again wrote the same rows once more.
+    stored = spark.read.parquet(out)
+    spark.createDataFrame(stored.where("city_id = 2").collect(), stored.schema).write.mode("append").parquet(out)
+    result = running.current_result(spark, out, ["city_id"], stored.drop("epoch").schema)
+    assert as_set(result) == {(1, 1, 10.0), (2, 2, 25.0), (None, 1, 5.0)}
