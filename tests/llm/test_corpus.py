@@ -201,6 +201,22 @@ def test_boilerplate_is_found_over_the_whole_host(spark):
     assert {r.page.page_id: r.text for r in found} == {**{i: passage(i, 30) for i in range(1100)}, 1100: "x y"}
 
 
+def test_boilerplate_goes_from_marked_pages_too(spark):
+    """Teasers beside and notices within the article go; its title, its common sentences and near copies stay."""
+    teaser, notice, common = "<article>Read our ten best soups of the year</article>", "Prices may change on any day", "So they said to all of us"
+    pages, expected = [], {}
+    for i in range(8):
+        pages.append((i, "http://d.example/", f"<main><article><h1>Weekly notes</h1><div><p>{passage(i, 40)}</p><p>{common}</p></div>"
+                                              f"<div>{notice}</div></article>{teaser}</main>"))
+        expected[i] = f"Weekly notes\n{passage(i, 40)}\n{common}"
+    for i in range(8, 12):
+        texts = passage(50, 60) + f" copy {i}", passage(51, 20)
+        pages.append((i, "http://d.example/", "<article>" + "".join(f"<section>{text}</section>" for text in texts) + "</article>"))
+        expected[i] = "\n".join(texts)
+    found = page_text.main_text(spark.createDataFrame(pages, "page_id long, url string, html string").repartition(3)).collect()
+    assert {r.page.page_id: r.text for r in found} == expected
+
+
 def test_neighbours_are_mostly_the_nearest(spark):
     vectors = np.random.default_rng(0).normal(size=(1000, 16))
     vectors[7] = vectors[0]
