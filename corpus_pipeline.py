@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cumulo.llm import decontamination, near_duplicates, packing, repeats, toxicity
-from cumulo.llm.staging import stored
+from cumulo.llm.staging import keeps_last_table, stored
 
 
 def _with_text(row: str, columns: list[str], text: Column) -> list[Column]:
@@ -29,6 +29,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return graded.filter(~F.col("found.toxic")).select("row.*")
 
 
+@keeps_last_table
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near duplicates, of the smallest id there is.
 
