@@ -12,9 +12,11 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from cumulo.llm import (chat, decontamination, near_duplicates, neighbours, packing, page_text, repeats, resampling,
-                        token_counts, toxicity)
+from cumulo.llm import (chat, components, decontamination, near_duplicates, neighbours, packing, page_text, repeats,
+                        resampling, set_join, token_counts, toxicity)
 from cumulo.llm.components import connected_components
+from cumulo.llm.staging import stored
+from cumulo.session import checkpoint_root
 
 WORDS = "alpha beta gamma delta épsilon zeta eta theta iota kappa lambda mu nu xi omikron pi rho sigma tau".split()
 
@@ -91,6 +93,25 @@ def test_components_join_chains(spark):
     assert found.count() == 401 and found.select("component").distinct().count() == 1
 
 
+def test_components_of_a_long_chain_take_few_rounds(spark, monkeypatch):
+    """A chain in the order of its nodes, with few of its edges in any one task."""
+    rounds = []
+    monkeypatch.setattr(components, "EDGES_IN_TASK", 100)
+    monkeypatch.setattr(components, "stored", lambda df, label: rounds.append(label) or stored(df, label))
+    found = connected_components(spark.range(2000).selectExpr("id + 1 as a", "id as b").repartition(7))
+    assert found.count() == 2001 and found.select("component").distinct().count() == 1
+    assert rounds.count("joined") < 12
+
+
+def test_only_the_last_work_table_is_kept(spark, documents):
+    tables = lambda: set(os.listdir(checkpoint_root(spark).removeprefix("file:")))
+    before = tables()
+    for find in (near_duplicates.near_duplicates, set_join.similar_groups):
+        found = find(documents)
+        new, before = tables() - before, tables()
+        assert len(new) == 1 and found.count() == 13
+
+
 def test_benchmark_passages_are_found_word_for_word(spark, documents):
     benchmark = spark.createDataFrame([("p", passage(3, 120)), ("short", "ONE two"), ("none", None), (None, "zzz")],
                                       "item_id string, text string")
